@@ -16,12 +16,12 @@ WS_CLASS = (
     r"[\t\n\x0B\f\r \x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-TRIM_WS = f"^{WS_CLASS}+|{WS_CLASS}+$"
+TRIM_WS = f"^{WS_CLASS}+|{WS_CLASS}+\\z"
 
 # A plain decimal: optional sign, digits with an optional point, optional exponent.
 # Spark's own string-to-double cast also accepts NaN, Infinity and the suffixes d/f,
 # which store feeds must not turn into numbers.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

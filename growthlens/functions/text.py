@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.numeric import TRIM_WS, WS_CLASS, strip_ws
 
 # Characters removed from both ends of a bullet line: dashes, asterisks, spaces, newlines.
-BULLET_EDGE = r"^[-* \n]+|[-* \n]+$"
+BULLET_EDGE = r"^[-* \n]+|[-* \n]+\z"
 MAX_BULLETS = 9
 
 
