@@ -43,12 +43,14 @@ def plain_decimal(c: Column | str) -> Column:
 
 
 def plain_number(c: Column | str) -> Column:
-    """A number for prompts: whole values without a fraction, others as shortest decimal."""
-    d = _col(c).cast("double")
+    """A value for prompts: numbers in plain decimal (never exponent form), text as written."""
+    raw = _col(c)
+    d = raw.try_cast("double")
     whole = (d == F.floor(d)) & (F.abs(d) < 1e18)
-    return F.when(whole, d.try_cast("decimal(38,0)").cast("string")).otherwise(
+    number = F.when(whole, d.try_cast("decimal(38,0)").cast("string")).otherwise(
         F.regexp_replace(d.try_cast("decimal(38,10)").cast("string"), r"0+$", "")
     )
+    return F.when(d.isNotNull(), number).otherwise(raw.cast("string"))
 
 
 def title_label(c: Column | str) -> Column:

@@ -77,27 +77,29 @@ def campaign_report_row(
         ),
     )
     picks = _lines(
-        recs,
+        "r",
         lambda x: F.concat(
             F.lit("- "), x["seo_category"], F.lit(": opportunity "), fixed(x["opportunity_score"], 1),
             F.lit(", confidence "), fixed(x["confidence"], 2),
         ),
     )
     copy = _lines(
-        copies,
+        "c",
         lambda x: F.coalesce(
             x["block"], F.concat(F.lit("=== Category: "), x["seo_category"], F.lit(" ===\n(no copy: "), x["error"], F.lit(")\n"))
         ),
     )
     report = F.concat(
-        F.lit(CAMPAIGN_TITLE + "\n\nCampaign rows processed: "), thousands(rows),
+        F.lit(CAMPAIGN_TITLE + "\n\nCampaign rows processed: "), thousands("rows_processed"),
         F.lit("\n\n## Top SEO opportunities\n\n| Rank | Category | Opportunity | Search volume | Avg position |\n"
               "|---:|---|---:|---:|---:|\n"),
         top_table,
         F.lit("\n\n## Recommended categories\n\n"), picks,
         F.lit("\n\n## Generated copy\n\n"), copy,
     )
-    return top_items.select(rows.alias("rows_processed"), report.alias("report"))
+    # Higher-order functions cannot hold subqueries, so the gathered arrays become columns first.
+    gathered = top_items.select("t", recs.alias("r"), copies.alias("c"), rows.alias("rows_processed"))
+    return gathered.select("rows_processed", report.alias("report"))
 
 
 def app_report_rows(leaderboard: DataFrame) -> DataFrame:
