@@ -142,8 +142,9 @@ def _global_stats(rollup: DataFrame) -> Column:
 
 def z_confidence(z: Column) -> Column:
     """0.5 + min(6, |z|) / 6 x 0.49, two decimals, halves to even; NULL z gives 0.5."""
-    raw = CONFIDENCE_FLOOR + F.least(F.abs(z), F.lit(Z_CAP)) / Z_CAP * CONFIDENCE_SPAN
-    return F.coalesce(F.bround(raw, 2), F.lit(CONFIDENCE_FLOOR))
+    # least() skips NULLs, so a missing z is replaced by 0 before capping.
+    capped = F.least(F.abs(F.coalesce(z, F.lit(0.0))), F.lit(Z_CAP))
+    return F.bround(CONFIDENCE_FLOOR + capped / Z_CAP * CONFIDENCE_SPAN, 2)
 
 
 def _scored(m: str, g: Column) -> Column:

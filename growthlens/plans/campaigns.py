@@ -230,7 +230,8 @@ scores AS (
     CASE WHEN gstats.n > 1 THEN (cat.mean - gstats.m) / NULLIF(CASE WHEN gstats.flat THEN 1.0 ELSE gstats.sd END, 0) END AS z
   FROM cat JOIN gstats ON cat.metric = gstats.metric),
 conf AS (
-  SELECT *, coalesce(round_even(0.5 + least(abs(z), 6.0) / 6.0 * 0.49, 2), 0.5) AS confidence FROM scores)"""
+  SELECT *, CASE WHEN z IS NULL THEN 0.5 ELSE round_even(0.5 + least(abs(z), 6.0) / 6.0 * 0.49, 2) END AS confidence
+  FROM scores)"""
 
 
 def _with_scores(select: str, more_ctes: str = "") -> str:
