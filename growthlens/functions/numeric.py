@@ -17,6 +17,12 @@ WS_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 TRIM_WS = f"^{WS_CLASS}+|{WS_CLASS}+\\z"
+# The same characters as a plain set, for btrim (much cheaper than a regular expression).
+WS_CHARS = (
+    "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal: optional sign, digits with an optional point, optional exponent.
 # Spark's own string-to-double cast also accepts NaN, Infinity and the suffixes d/f,
@@ -30,7 +36,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space, as Python's str.strip() does."""
-    return F.regexp_replace(_col(c), TRIM_WS, "")
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def num(c: Column | str) -> Column:
@@ -40,8 +46,8 @@ def num(c: Column | str) -> Column:
     result is always a finite double or NULL.
     """
     t = strip_ws(_col(c).cast("string"))
-    d = F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
-    return F.when(F.abs(d) < F.lit(float("inf")), d)
+    d = t.try_cast("double")
+    return F.when(t.rlike(PLAIN_DECIMAL) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
 def num_or(c: Column | str, default: float) -> Column:
