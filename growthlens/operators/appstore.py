@@ -50,14 +50,15 @@ def _elements(body: Column, kind: Column) -> Column:
     return F.filter(indexed, lambda e: F.substring(_lstrip(e["payload"]), 1, 1) == "{")
 
 
-def records(fetches: DataFrame) -> DataFrame:
+def records(fetches: DataFrame, dedupe: bool = True) -> DataFrame:
     """One raw record per returned app, with the nested payload kept for flattening.
 
     Non-200 lines give one empty record (the store client answers failures with an empty
     object); a 200 object body gives one record, an array body one per object element;
-    unparseable 200 bodies give none (see `quarantined`).
+    unparseable 200 bodies give none (see `quarantined`). Pass `dedupe=False` when
+    redelivered lines were already removed (as the streaming job does with its state).
     """
-    lines = distinct_lines(fetches)
+    lines = distinct_lines(fetches) if dedupe else fetches
     kind = body_kind(F.col("body"))
     empty = F.array(F.struct(F.lit(0).alias("elem_pos"), F.lit(None).cast("string").alias("payload")))
     elems = F.when(F.col("status") != OK_STATUS, empty).otherwise(
@@ -75,9 +76,9 @@ def records(fetches: DataFrame) -> DataFrame:
     )
 
 
-def quarantined(fetches: DataFrame) -> DataFrame:
+def quarantined(fetches: DataFrame, dedupe: bool = True) -> DataFrame:
     """Status-200 lines whose body is not JSON, kept with their fetch_id for inspection."""
-    lines = distinct_lines(fetches)
+    lines = distinct_lines(fetches) if dedupe else fetches
     return lines.where((F.col("status") == OK_STATUS) & body_kind(F.col("body")).isNull()).select(
         "fetch_id", "app_id", "received_at", "body"
     )

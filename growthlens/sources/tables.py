@@ -38,6 +38,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob that matches exactly one table file; stream sources need a folder or a glob."""
+    return f"{data_dir.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one feed table from `data_dir` with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
