@@ -50,6 +50,35 @@ def num(c: Column | str) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL) & (F.abs(d) < F.lit(float("inf"))), d)
 
 
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal for any text (non-ASCII and control characters escaped)."""
+    out = []
+    for ch in text:
+        if ch == "\\":
+            out.append("\\\\")
+        elif ch == "'":
+            out.append("\\'")
+        elif " " <= ch <= "~":
+            out.append(ch)
+        else:
+            out.append(f"\\u{ord(ch):04x}")
+    return "'" + "".join(out) + "'"
+
+
+def strip_ws_sql(expr: str) -> str:
+    """SQL text of strip_ws over a SQL expression."""
+    return f"btrim({expr}, {sql_string(WS_CHARS)})"
+
+
+def num_sql(expr: str) -> str:
+    """SQL text of NUM over a SQL expression, for wide projections built in one call."""
+    t = strip_ws_sql(f"CAST({expr} AS STRING)")
+    return (
+        f"CASE WHEN {t} RLIKE {sql_string(PLAIN_DECIMAL)} "
+        f"AND abs(try_cast({t} AS DOUBLE)) < CAST('Infinity' AS DOUBLE) THEN try_cast({t} AS DOUBLE) END"
+    )
+
+
 def num_or(c: Column | str, default: float) -> Column:
     """NUM with NULL replaced by a default."""
     return F.coalesce(num(c), F.lit(float(default)))

@@ -137,7 +137,10 @@ def category_rollup(metrics: DataFrame) -> DataFrame:
 def _global_stats(rollup: DataFrame) -> Column:
     """The whole-table statistics as one struct, evaluated once as a scalar subquery."""
     fields = [F.col(f"{m}__{s}").alias(f"{m}__{s}") for m in SCORED_METRICS for s in ("n", "mean", "std", "flat")]
-    return rollup.where(F.col("_total") == 1).select(F.struct(*fields)).scalar()
+    # Picking the grand-total row with an aggregate (rather than a filter on the grouping id,
+    # which the optimizer would push below the rollup) keeps the subquery on the same
+    # shuffle as the main query, so the campaign rows are read and aggregated only once.
+    return rollup.select(F.max_by(F.struct(*fields), F.col("_total"))).scalar()
 
 
 def z_confidence(z: Column) -> Column:
@@ -165,7 +168,10 @@ def category_scores(metrics: DataFrame) -> DataFrame:
     once as a struct column, so the scalar subquery that computes them appears (and runs)
     exactly once in the plan.
     """
-    rollup = category_rollup(metrics)
+    # The rollup is one row per category plus the grand total. Saving it to the shared
+    # checkpoint folder lets the total's subquery and the category rows read that small
+    # result instead of each re-running the scan and aggregation of all campaign rows.
+    rollup = category_rollup(metrics).checkpoint(eager=True)
     cats = rollup.where((F.col("_total") == 0) & F.col("seo_category").isNotNull())
     with_global = cats.withColumn("_g", _global_stats(rollup))
     g = F.col("_g")

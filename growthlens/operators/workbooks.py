@@ -14,8 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.functions.numeric import num
-from growthlens.functions.text import normalize_header
+from growthlens.functions.numeric import num_sql, sql_string, strip_ws_sql
 from growthlens.operators.shared import join_small
 
 
@@ -122,18 +121,28 @@ def data_sheets(sheets: DataFrame) -> DataFrame:
     return best.select("file_id", "s.file_name", "s.sheet_name", "s.headers")
 
 
-def _normalized(headers: Column) -> Column:
-    return F.transform(headers, normalize_header)
+def _sql_list(items) -> str:
+    return ", ".join(sql_string(i) for i in items)
 
 
-def _alias_position(norm: Column, field: CampaignField) -> Column:
-    """0-based position of the first alias of `field` present in the normalized headers."""
-    picks = [F.when(F.array_position(norm, a) > 0, F.array_position(norm, a) - 1) for a in field.aliases]
-    return F.coalesce(*picks).cast("int") if len(picks) > 1 else picks[0].cast("int")
+def _position_sql(field: CampaignField) -> str:
+    picks = [f"CASE WHEN array_position(_norm, {sql_string(a)}) > 0 THEN array_position(_norm, {sql_string(a)}) - 1 END"
+             for a in field.aliases]
+    return f"CAST(coalesce({', '.join(picks)}) AS INT)" if len(picks) > 1 else f"CAST({picks[0]} AS INT)"
 
 
-def _alias_present(norm: Column, field: CampaignField) -> Column:
-    return F.exists(F.array(*[F.lit(a) for a in field.aliases]), lambda a: F.array_contains(norm, a))
+def _present_sql(field: CampaignField) -> str:
+    return "(" + " OR ".join(f"array_contains(_norm, {sql_string(a)})" for a in field.aliases) + ")"
+
+
+def _outranked_sql() -> str:
+    """A map from every alias to the aliases that outrank it for the same field."""
+    pairs = []
+    for f in CAMPAIGN_FIELDS:
+        for i, a in enumerate(f.aliases):
+            earlier = f"array({_sql_list(f.aliases[:i])})" if i else "CAST(array() AS ARRAY<STRING>)"
+            pairs.append(f"{sql_string(a)}, {earlier}")
+    return "map(" + ", ".join(pairs) + ")"
 
 
 def header_layout(data: DataFrame) -> DataFrame:
@@ -141,35 +150,29 @@ def header_layout(data: DataFrame) -> DataFrame:
 
     Adds `collision` (two headers equal once trimmed and lower-cased), `missing` (expected
     fields with no header, in code-point order), `unknown` (headers that feed no field,
-    in header order) and one `pos_<field>` column per field.
+    in header order) and one `pos_<field>` column per field. The expressions are written
+    as SQL text so the whole layout is planned in a handful of calls.
     """
-    norm = _normalized(F.col("headers"))
     expected = sorted(f.name for f in CAMPAIGN_FIELDS if f.expected)
-    missing = F.array_compact(
-        F.array(*[F.when(~_alias_present(norm, FIELDS_BY_NAME[n]), F.lit(n)) for n in expected])
-    )
-    # For every alias, the aliases that outrank it for the same field.
-    outranked_by = F.create_map(
-        *[
-            x
-            for f in CAMPAIGN_FIELDS
-            for i, a in enumerate(f.aliases)
-            for x in (F.lit(a), F.array(*[F.lit(b) for b in f.aliases[:i]]).cast("array<string>"))
-        ]
+    missing = "array_compact(array(" + ", ".join(
+        f"CASE WHEN NOT {_present_sql(FIELDS_BY_NAME[n])} THEN {sql_string(n)} END" for n in expected
+    ) + "))"
+    m = _outranked_sql()
+    unknown = (
+        f"filter(_norm, h -> NOT map_contains_key({m}, h) "
+        f"OR exists(coalesce(try_element_at({m}, h), CAST(array() AS ARRAY<STRING>)), b -> array_contains(_norm, b)))"
     )
-    unknown = F.filter(
-        norm,
-        lambda h: ~F.map_contains_key(outranked_by, h)
-        | F.exists(F.element_at(outranked_by, h), lambda b: F.array_contains(norm, b)),
-    )
-    positions = {f"pos_{f.name}": _alias_position(norm, f) for f in CAMPAIGN_FIELDS}
-    return data.withColumns(
-        {
-            "collision": F.size(F.array_distinct(norm)) < F.size(norm),
-            "missing": missing,
-            "unknown": unknown,
-            **positions,
-        }
+    exprs = {
+        "collision": "size(array_distinct(_norm)) < size(_norm)",
+        "missing": missing,
+        "unknown": unknown,
+        **{f"pos_{f.name}": _position_sql(f) for f in CAMPAIGN_FIELDS},
+    }
+    norm = f"transform(headers, h -> lower({strip_ws_sql('h')}))"
+    return (
+        data.withColumn("_norm", F.expr(norm))
+        .withColumns({k: F.expr(v) for k, v in exprs.items()})
+        .drop("_norm")
     )
 
 
@@ -186,19 +189,19 @@ def header_check(sheets: DataFrame) -> DataFrame:
     )
 
 
-def _cell(field: CampaignField) -> Column:
-    return F.get(F.col("cells"), F.col(f"pos_{field.name}"))
+def _cell_sql(field: CampaignField) -> str:
+    return f"get(cells, pos_{field.name})"
 
 
-def conformed_value(field: CampaignField) -> Column:
-    """The typed value of one field, read from the row's cells by resolved position."""
-    cell = _cell(field)
+def conformed_value_sql(field: CampaignField) -> str:
+    """SQL text of the typed value of one field, read from the row's cells by position."""
+    cell = _cell_sql(field)
     if field.kind == "count":
-        return F.coalesce(num(cell), F.lit(0.0))
+        return f"coalesce({num_sql(cell)}, 0D)"
     if field.kind == "number":
-        return num(cell)
+        return num_sql(cell)
     if field.name == "seo_category":
-        return F.when(F.col("pos_seo_category").isNull(), F.lit(UNKNOWN_CATEGORY)).otherwise(cell)
+        return f"CASE WHEN pos_seo_category IS NULL THEN {sql_string(UNKNOWN_CATEGORY)} ELSE {cell} END"
     return cell
 
 
@@ -216,8 +219,8 @@ def conform_rows(
     joined = join_small(
         rows.select("file_id", "sheet_name", "row_no", "cells"), slim, ["file_id", "sheet_name"], bound=layout_bound
     )
-    values = {f.name: conformed_value(f).alias(f.name) for f in CAMPAIGN_FIELDS}
-    raw = [_cell(FIELDS_BY_NAME[n]).alias(f"{n}_cell") for n in raw_cells]
+    values = {f.name: F.expr(conformed_value_sql(f)).alias(f.name) for f in CAMPAIGN_FIELDS}
+    raw = [F.expr(_cell_sql(FIELDS_BY_NAME[n])).alias(f"{n}_cell") for n in raw_cells]
     return joined.select(*[values[c] if c in values else F.col(c) for c in CONFORMED_COLUMNS], *raw)
 
 
