@@ -84,8 +84,11 @@ def quarantined(fetches: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
-def clean(recs: DataFrame) -> DataFrame:
-    """Records mapped to the Play schema with numeric rating, reviews and price."""
+def clean(recs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Records mapped to the Play schema with numeric rating, reviews and price.
+
+    Columns named in `keep` (such as the raw `payload`) are carried along at the end.
+    """
     price = num_or("price", 0.0)
     return recs.select(
         "fetch_id",
@@ -97,6 +100,7 @@ def clean(recs: DataFrame) -> DataFrame:
         F.col("installs").alias("Installs"),
         price.alias("Price"),
         price_type(price).alias("Type"),
+        *keep,
     )
 
 

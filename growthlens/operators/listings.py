@@ -42,8 +42,11 @@ LISTING_COLUMNS: tuple[str, ...] = (
 )
 
 
-def light_clean(listings: DataFrame) -> DataFrame:
-    """Typed rating, installs and price for every line; nothing dropped, other text unchanged."""
+def light_clean(listings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rating, installs and price for every line; nothing dropped, other text unchanged.
+
+    Columns named in `keep` are carried along unchanged after the cleaned ones.
+    """
     return listings.select(
         "row_id",
         "app",
@@ -54,6 +57,7 @@ def light_clean(listings: DataFrame) -> DataFrame:
         installs_digits("installs").alias("installs"),
         "type",
         parse_price("price").alias("price"),
+        *keep,
     )
 
 

@@ -79,15 +79,11 @@ def appstore_latest_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stores in the catalog schema, with each listing's description kept for prompts."""
-    listings = _listings(spark, data_dir)
-    light = play.light_clean(listings).join(listings.select("row_id", "description"), "row_id")
+    light = play.light_clean(_listings(spark, data_dir), keep=("description",))
     play_side = cat.play_rows(light, F.col("description"))
-    recs = store.records(_fetches(spark, data_dir))
-    cleaned = store.clean(recs).join(
-        recs.select("fetch_id", "elem_pos", F.from_json("payload", "description string")["description"].alias("d")),
-        ["fetch_id", "elem_pos"],
-    )
-    return cat.unify(play_side, cat.appstore_rows(cleaned, F.col("d")))
+    cleaned = store.clean(store.records(_fetches(spark, data_dir)), keep=("payload",))
+    description = F.from_json("payload", "description string")["description"]
+    return cat.unify(play_side, cat.appstore_rows(cleaned, description))
 
 
 def unified_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +126,29 @@ def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top_apps_with_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cat.top_apps(cat.first_per_app(catalog_rows(spark, data_dir)))
+    """The top apps, ranked on narrow rows, with descriptions fetched for the winners only.
+
+    Descriptions can be long, so they are not carried through the de-duplication shuffle;
+    the k winning rows (a bounded, broadcast side) pick theirs out of the raw tables.
+    """
+    top = cat.top_apps(cat.first_per_app(unified_catalog(spark, data_dir)))
+    ids = top.select("source", "src_id", "elem_pos")
+    play_ids = ids.where(F.col("source") == cat.PLAY).select(F.col("src_id").alias("row_id"))
+    store_ids = ids.where(F.col("source") == cat.APPSTORE).select(F.col("src_id").alias("fetch_id"))
+    play_desc = (
+        _listings(spark, data_dir)
+        .join(F.broadcast(play_ids), "row_id", "left_semi")
+        .select(F.lit(cat.PLAY).alias("source"), F.col("row_id").alias("src_id"), F.lit(0).alias("elem_pos"), "description")
+    )
+    store_recs = store.records(_fetches(spark, data_dir).join(F.broadcast(store_ids), "fetch_id", "left_semi"))
+    store_desc = store_recs.select(
+        F.lit(cat.APPSTORE).alias("source"),
+        F.col("fetch_id").alias("src_id"),
+        "elem_pos",
+        F.from_json("payload", "description string")["description"].alias("description"),
+    )
+    descriptions = play_desc.unionByName(store_desc)
+    return top.join(descriptions, ["source", "src_id", "elem_pos"], "left")
 
 
 def top_apps(spark: SparkSession, data_dir: str) -> DataFrame:
