@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from growthlens.functions.numeric import TRIM_WS, num_or, price_type
+from growthlens.functions.text import json_field_text
 
 RECORD_FIELDS: tuple[str, ...] = ("name", "category", "rating", "reviews", "installs", "price")
 RECORD_SCHEMA = ", ".join(f"{f} string" for f in RECORD_FIELDS)
@@ -64,14 +65,16 @@ def records(fetches: DataFrame, dedupe: bool = True) -> DataFrame:
     elems = F.when(F.col("status") != OK_STATUS, empty).otherwise(
         F.coalesce(_elements(F.col("body"), kind), F.array().cast("array<struct<elem_pos:int,payload:string>>"))
     )
-    exploded = lines.select("fetch_id", "app_id", "status", F.inline(elems))
+    exploded = lines.select("fetch_id", "app_id", "status", F.inline(elems)).withColumn(
+        "_variant", F.try_parse_json("payload")
+    )
     fields = F.from_json(F.col("payload"), RECORD_SCHEMA)
     return exploded.select(
         "fetch_id",
         F.col("elem_pos").cast("int"),
         "app_id",
         "status",
-        *[fields[f].alias(f) for f in RECORD_FIELDS],
+        *[json_field_text(F.col("_variant"), f, fields[f]).alias(f) for f in RECORD_FIELDS],
         "payload",
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.numeric import cap_rating, compact_number, num, num_or, strip_ws
-from growthlens.functions.text import extract_bullets
+from growthlens.functions.text import extract_bullets, json_field_text
 
 BLOCK_MARK = "=== Category:"
 BLOCK_END = "==="
@@ -161,7 +161,9 @@ def insight_entries(docs: DataFrame) -> DataFrame:
             k.alias("app"), F.try_element_at(F.filter(entries, lambda e: e["key"] == k), F.lit(-1))["value"].alias("v")
         ),
     )
-    exploded = docs.select("doc_id", F.posexplode(chosen).alias("key_pos", "e"))
+    exploded = docs.select("doc_id", F.posexplode(chosen).alias("key_pos", "e")).withColumn(
+        "_variant", F.try_parse_json("e.v")
+    )
     value = F.col("e.v")
     fields = F.from_json(value, INSIGHT_SCHEMA)
     present_map = F.from_json(value, "map<string,string>")
@@ -174,7 +176,10 @@ def insight_entries(docs: DataFrame) -> DataFrame:
         F.col("e.app").alias("app"),
         fields["insights"].alias("insights"),
         num(fields["confidence"]).alias("confidence"),
-        *[fields[f].alias(f) for f in ("category", "rating", "reviews", "installs", "price")],
+        *[
+            json_field_text(F.col("_variant"), f, fields[f]).alias(f)
+            for f in ("category", "rating", "reviews", "installs", "price")
+        ],
         present.alias("field_present"),
     )
 

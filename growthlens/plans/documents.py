@@ -14,7 +14,7 @@ from growthlens.functions.text import BULLET_EDGE, MAX_BULLETS
 from growthlens.operators import documents as docs
 from growthlens.operators.reports import app_report_rows
 from growthlens.operators.shared import ranked, top_ranked
-from growthlens.plans.sql_fragments import trim_sql
+from growthlens.plans.sql_fragments import compact_sql, num_sql, trim_sql
 from growthlens.sources.tables import read_table
 
 DEFAULT_LOOKUP_APP = "Pocket Ledger"
@@ -169,3 +169,64 @@ rendered AS (
 SELECT r.draft_id, r.block_no, r.block, f.file_text FROM rendered r
 JOIN (SELECT draft_id, string_agg(block, '' ORDER BY block_no) AS file_text FROM rendered GROUP BY draft_id) f
   ON f.draft_id = r.draft_id"""
+
+_FIELD_LIST = ", ".join(f"'{f}'" for f in docs.INSIGHT_FIELDS)
+
+INSIGHT_ENTRIES_CTE = f"""pairs AS (
+  SELECT doc_id, p.i, p.k, p.v FROM insight_docs,
+    LATERAL (SELECT generate_subscripts(json_keys(body), 1) AS i, unnest(json_keys(body)) AS k,
+                    unnest(json_extract(body, '$.*'))::VARCHAR AS v) p
+  WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+keyed AS (
+  SELECT doc_id, k AS app, min(i) AS first_i, arg_max(v, i) AS v FROM pairs GROUP BY doc_id, k),
+entries AS (
+  SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY first_i) - 1 AS INTEGER) AS key_pos, app,
+    CASE WHEN json_type(v) = 'OBJECT' THEN v END AS obj FROM keyed),
+fields AS (
+  SELECT doc_id, key_pos, app,
+    CASE WHEN json_type(obj, '$.insights') = 'ARRAY' THEN json_extract_string(obj, '$.insights[*]') END AS insights,
+    {num_sql("json_extract_string(obj, '$.confidence')")} AS confidence,
+    json_extract_string(obj, '$.category') AS category, json_extract_string(obj, '$.rating') AS rating,
+    json_extract_string(obj, '$.reviews') AS reviews, json_extract_string(obj, '$.installs') AS installs,
+    json_extract_string(obj, '$.price') AS price,
+    list_filter([{_FIELD_LIST}], lambda f: list_contains(coalesce(json_keys(obj), []), f)) AS field_present
+  FROM entries),
+normalized AS (
+  SELECT doc_id, app, key_pos,
+    CASE WHEN NOT list_contains(field_present, 'category') THEN 'Unknown' ELSE coalesce(category, 'None') END AS category,
+    least(coalesce({num_sql('rating')}, 0.0), 5.0) AS rating,
+    {compact_sql('reviews')} AS reviews, {compact_sql('installs')} AS installs,
+    coalesce({num_sql('price')}, 0.0) AS price, confidence, insights
+  FROM fields)"""
+
+NORMALIZE_INSIGHTS_SQL = f"WITH {INSIGHT_ENTRIES_CTE}\nSELECT * FROM normalized"
+
+APP_LOOKUP_SQL = f"WITH {INSIGHT_ENTRIES_CTE}\nSELECT * FROM normalized WHERE app = '{DEFAULT_LOOKUP_APP}'"
+
+INSIGHT_LEADERBOARD_SQL = f"""WITH {INSIGHT_ENTRIES_CTE}
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY rating DESC, doc_id, key_pos) AS INTEGER) AS rank,
+    doc_id, app, category, rating, reviews, installs, price FROM normalized)
+WHERE rank <= {LEADERBOARD_SIZE}"""
+
+APP_INDEX_SQL = f"""WITH {INSIGHT_ENTRIES_CTE}
+SELECT CAST(row_number() OVER (ORDER BY app) AS INTEGER) AS pos, app, count(*) AS docs
+FROM entries GROUP BY app"""
+
+APP_REPORT_SQL = f"""WITH {INSIGHT_ENTRIES_CTE},
+board AS (
+  SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY rating DESC, doc_id, key_pos) AS INTEGER) AS rank, * FROM normalized)
+  WHERE rank <= {LEADERBOARD_SIZE})
+SELECT rank, app,
+  '| ' || app || ' | ' || category || ' | ' || CAST(rating AS VARCHAR) || ' | ' || format('{{:,}}', reviews) || ' | '
+    || format('{{:,}}', installs) || ' | $' || printf('%.2f', price) || ' |' AS table_row,
+  '### ' || app || chr(10)
+    || coalesce(array_to_string(list_transform(insights, lambda b: '- ' || b || chr(10)), ''), '')
+    || '- Confidence: ' || coalesce(CAST(CAST(trunc(confidence * 100) AS BIGINT) AS VARCHAR) || '%', 'n/a') || chr(10)
+    AS section
+FROM board"""
+
+INSIGHT_DOCS_SCAN_SQL = f"""WITH {INSIGHT_ENTRIES_CTE}
+SELECT doc_id, key_pos, app, insights, confidence, category, rating, reviews, installs, price, field_present
+FROM fields"""
