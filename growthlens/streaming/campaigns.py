@@ -62,16 +62,19 @@ def start_campaign_metrics(
         try:
             new_sheets = batch.where(F.col("_kind") == "sheet").select(*_SHEET_COLS)
             new_rows = batch.where(F.col("_kind") == "row").select(*_ROW_COLS)
-            new_sheets.withColumn("name_bucket", _bucket("file_name", buckets)).write.mode("overwrite").parquet(
-                f"{work}/sheets/batch_id={batch_id}"
-            )
-            new_rows.withColumn("file_bucket", _bucket("file_id", buckets)).write.mode("overwrite").parquet(
-                f"{work}/rows/batch_id={batch_id}"
-            )
-            staged_sheets = session.read.schema(SCHEMAS["workbook_sheets"] + ", name_bucket int").parquet(
+            # Staged data is laid out by bucket, so later batches read only the buckets they touch.
+            new_sheets.withColumn("name_bucket", _bucket("file_name", buckets)).write.mode("overwrite").partitionBy(
+                "name_bucket"
+            ).parquet(f"{work}/sheets/batch_id={batch_id}")
+            new_rows.withColumn("file_bucket", _bucket("file_id", buckets)).write.mode("overwrite").partitionBy(
+                "file_bucket"
+            ).parquet(f"{work}/rows/batch_id={batch_id}")
+            staged_sheets = session.read.schema(SCHEMAS["workbook_sheets"] + ", batch_id int, name_bucket int").parquet(
                 f"{work}/sheets"
             )
-            staged_rows = session.read.schema(SCHEMAS["sheet_rows"] + ", file_bucket int").parquet(f"{work}/rows")
+            staged_rows = session.read.schema(SCHEMAS["sheet_rows"] + ", batch_id int, file_bucket int").parquet(
+                f"{work}/rows"
+            )
             touched = (
                 new_sheets.select(_bucket("file_name", buckets).alias("name_bucket"))
                 .union(
