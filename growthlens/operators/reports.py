@@ -25,9 +25,12 @@ def _lines(items: str | Column, render) -> Column:
     return F.array_join(F.transform(arr, render), "\n")
 
 
-def category_report_row(catalog: DataFrame, top: DataFrame) -> DataFrame:
-    """Total catalog rows, the ranked top categories and their Markdown rendering, in one row."""
-    total = catalog.agg(F.count(F.lit(1)).cast("bigint")).scalar()
+def category_report_row(counts: DataFrame, top: DataFrame) -> DataFrame:
+    """Total catalog rows, the ranked top categories and their Markdown rendering, in one row.
+
+    `counts` holds rows per category, the NULL category included, so its sum is the total.
+    """
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint")).scalar()
     ranked = _ordered(top, ["rank", "Category", "count"])
     table = _lines(
         "items",

@@ -121,8 +121,15 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markdown catalog report: total rows and the top ten categories."""
-    catalog = unified_catalog(spark, data_dir)
-    return category_report_row(catalog, cat.top_categories(cat.category_counts(catalog)))
+    # Counts per category with the NULL group kept, saved once: the total and the top ten
+    # both come from this small table, so the catalog is read and parsed a single time.
+    counts = (
+        unified_catalog(spark, data_dir)
+        .groupBy("Category")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+        .checkpoint(eager=True)
+    )
+    return category_report_row(counts, cat.top_categories(counts.where(F.col("Category").isNotNull())))
 
 
 def _top_apps_with_description(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +138,8 @@ def _top_apps_with_description(spark: SparkSession, data_dir: str) -> DataFrame:
     Descriptions can be long, so they are not carried through the de-duplication shuffle;
     the k winning rows (a bounded, broadcast side) pick theirs out of the raw tables.
     """
-    top = cat.top_apps(cat.first_per_app(unified_catalog(spark, data_dir)))
+    # Ten rows, saved once so the id lists and the final join do not each re-rank the catalog.
+    top = cat.top_apps(cat.first_per_app(unified_catalog(spark, data_dir))).checkpoint(eager=True)
     ids = top.select("source", "src_id", "elem_pos")
     play_ids = ids.where(F.col("source") == cat.PLAY).select(F.col("src_id").alias("row_id"))
     store_ids = ids.where(F.col("source") == cat.APPSTORE).select(F.col("src_id").alias("fetch_id"))

@@ -38,3 +38,14 @@ def test_savers_write_json_with_nulls_and_reports(spark, small_dir):
     with open(f"{out}/category_report/{texts[0]}") as fh:
         report = fh.read()
     assert report.startswith("# App Catalog Report") and "Total apps: " in report
+
+
+def test_category_report_totals(spark, small_dir, odd_dir):
+    from growthlens.plans import catalog
+
+    for data_dir in (small_dir, odd_dir):
+        row = catalog.category_report(spark, data_dir).first()
+        assert row.total_apps == catalog.unified_catalog(spark, data_dir).count()
+        top = [(r.Category, r["count"]) for r in catalog.top_categories(spark, data_dir).orderBy("rank").collect()]
+        assert [(t.Category, t["count"]) for t in row.top] == top
+        assert f"Total apps: {row.total_apps}" in row.report
