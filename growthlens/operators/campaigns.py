@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.numeric import percent_rate, safe_div
+from growthlens.session import shared_root
 
 # The five row-level metrics that carry a z-score confidence, in report order.
 SCORED_METRICS: tuple[str, ...] = ("opportunity_score", "roas", "cac_usd", "ltv_per_install", "repeat_rate")
@@ -171,6 +172,7 @@ def category_scores(metrics: DataFrame) -> DataFrame:
     # The rollup is one row per category plus the grand total. Saving it to the shared
     # checkpoint folder lets the total's subquery and the category rows read that small
     # result instead of each re-running the scan and aggregation of all campaign rows.
+    shared_root(metrics.sparkSession)
     rollup = category_rollup(metrics).checkpoint(eager=True)
     cats = rollup.where((F.col("_total") == 0) & F.col("seo_category").isNotNull())
     with_global = cats.withColumn("_g", _global_stats(rollup))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from growthlens.session import shared_root
+
 # Rows a join side may hold and still be broadcast. Sides passed here are narrow
 # projections (a few ids and small ints), so this keeps a broadcast well under 100 MB.
 BROADCAST_MAX_ROWS = 1_000_000
@@ -49,6 +51,7 @@ def ranked(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> Da
     so that the per-partition counts and the row positions come from one and the same
     layout. Offsets per partition (one row each) are summed and broadcast back.
     """
+    shared_root(df.sparkSession)
     sorted_df = (
         df.orderBy(*order)
         .withColumn("_mid", F.monotonically_increasing_id())

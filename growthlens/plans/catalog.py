@@ -15,6 +15,7 @@ from growthlens.operators import listings as play
 from growthlens.operators.prompts import app_prompt
 from growthlens.operators.reports import category_report_row
 from growthlens.plans.sql_fragments import compact_sql, num_sql, trim_sql, trunc_sql
+from growthlens.session import shared_root
 from growthlens.sources.tables import read_table
 
 
@@ -123,6 +124,7 @@ def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markdown catalog report: total rows and the top ten categories."""
     # Counts per category with the NULL group kept, saved once: the total and the top ten
     # both come from this small table, so the catalog is read and parsed a single time.
+    shared_root(spark)
     counts = (
         unified_catalog(spark, data_dir)
         .groupBy("Category")
@@ -139,6 +141,7 @@ def _top_apps_with_description(spark: SparkSession, data_dir: str) -> DataFrame:
     the k winning rows (a bounded, broadcast side) pick theirs out of the raw tables.
     """
     # Ten rows, saved once so the id lists and the final join do not each re-rank the catalog.
+    shared_root(spark)
     top = cat.top_apps(cat.first_per_app(unified_catalog(spark, data_dir))).checkpoint(eager=True)
     ids = top.select("source", "src_id", "elem_pos")
     play_ids = ids.where(F.col("source") == cat.PLAY).select(F.col("src_id").alias("row_id"))

@@ -37,18 +37,18 @@ def build_session(
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder named by `spark.checkpoint.dir`.
+    """The cluster-wide folder for checkpoints, saved model outputs and lineage cuts.
 
-    Streaming checkpoints, saved model outputs and lineage cuts all live below it, so
-    they survive the loss of any executor. Raises when the session names no such folder.
+    This is `spark.checkpoint.dir` when the session names one. Only when it names none is a
+    folder below the session's warehouse directory (itself shared storage on a cluster)
+    taken and registered as the checkpoint folder, so `DataFrame.checkpoint` works too.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_growthlens_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
