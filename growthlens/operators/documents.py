@@ -152,15 +152,30 @@ def insight_entries(docs: DataFrame) -> DataFrame:
 
     A repeated key keeps its first position and takes its last value. Fields are kept as
     text (numbers in their JSON spelling) and `field_present` lists the fields the entry has.
+    The work per document is a sort of its own entries, with no shuffle.
     """
-    m = _doc_map(F.col("body"))
-    entries = F.map_entries(m)
-    chosen = F.transform(
-        F.array_distinct(F.map_keys(m)),
-        lambda k: F.struct(
-            k.alias("app"), F.try_element_at(F.filter(entries, lambda e: e["key"] == k), F.lit(-1))["value"].alias("v")
-        ),
+    # Sort the entries by (key, position) inside the row, flag each key's first and last
+    # occurrence by looking at the neighbours, and pair them up: O(k log k) per document.
+    sorted_entries = (
+        "array_sort(transform(map_entries(_doc), (e, i) -> named_struct('k', e.key, 'i', i, 'v', e.value)))"
     )
+    flagged = (
+        "transform(_sorted, (x, j) -> named_struct('k', x.k, 'i', x.i, 'v', x.v, "
+        "'first', j = 0 OR try_element_at(_sorted, j).k != x.k, "
+        "'last', j = size(_sorted) - 1 OR try_element_at(_sorted, j + 2).k != x.k))"
+    )
+    paired = (
+        "array_sort(zip_with("
+        "transform(filter(_flagged, x -> x.first), x -> x.i), "
+        "filter(_flagged, x -> x.last), "
+        "(f, l) -> named_struct('first_i', f, 'app', l.k, 'v', l.v)))"
+    )
+    docs = (
+        docs.withColumn("_doc", _doc_map(F.col("body")))
+        .withColumn("_sorted", F.expr(sorted_entries))
+        .withColumn("_flagged", F.expr(flagged))
+    )
+    chosen = F.expr(paired)
     exploded = docs.select("doc_id", F.posexplode(chosen).alias("key_pos", "e")).withColumn(
         "_variant", F.try_parse_json("e.v")
     )
