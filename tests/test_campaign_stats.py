@@ -41,3 +41,11 @@ def test_summary_includes_rows_without_category(spark):
     assert s.n == 2 and s.mean == 2.0 and s.std == 1.0
     g = category_vs_global(df).where("metric = 'opportunity_score'").first()
     assert g.category_mean == 1.0 and g.category_n == 1 and g.global_mean == 2.0 and g.global_std == 1.0
+
+
+def test_confidence_stays_in_range_on_the_tables(spark, small_dir, odd_dir):
+    from growthlens.plans import campaigns
+
+    for data_dir in (small_dir, odd_dir):
+        rows = campaigns.category_confidence(spark, data_dir).collect()
+        assert rows and all(0.5 <= r.confidence <= 0.99 for r in rows)
