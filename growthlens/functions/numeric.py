@@ -45,7 +45,10 @@ def num(c: Column | str) -> Column:
     The text is trimmed first. Values that overflow a double are NULL as well, so the
     result is always a finite double or NULL.
     """
-    t = strip_ws(_col(c).cast("string"))
+    if isinstance(c, str):
+        # A plain column name: build the whole expression from SQL text in one call.
+        return F.expr(num_sql(f"`{c}`"))
+    t = strip_ws(c.cast("string"))
     d = t.try_cast("double")
     return F.when(t.rlike(PLAIN_DECIMAL) & (F.abs(d) < F.lit(float("inf"))), d)
 
