@@ -7,9 +7,9 @@ pair the overlap is counted in every fragment on its own and summed.
 
 Documents with equal n-gram sets are one node. Groups need no pair of each two members: in a
 bucket of nodes that share a front n-gram, one node is compared with all others, which usually
-joins most of them; then it leaves the bucket. Pairs that lie in one group already need no
-comparison, and when few others are left, all of them are compared. The groups are therefore
-exactly those that all links give.
+joins most of them. Only buckets that still hold several groups are compared in full, the large
+ones in blocks that give out no more links than it takes to join their groups. The groups are
+therefore exactly those that all links give.
 """
 
 from __future__ import annotations
@@ -30,11 +30,12 @@ from growthlens.llm.words import mix, ngram_sets
 FREQUENT = 1 << 17
 FREQUENT_FROM = 16
 FRAGMENTS = 4
-# All undecided pairs of all buckets are compared at once when they are at most so many for each
-# bucket row; else one more node is compared with the rest of its bucket first.
-PAIRS_PER_ROW = 8
+SIGNATURE_BITS = 2048
+# A bucket with more members is compared in blocks of about BLOCK members, a smaller one pair by pair.
+SMALL_BUCKET = 16
+BLOCK = 1024
 
-_SETS = "doc_id long, n long, class long, gram long, seen long"
+_SETS = "doc_id long, n long, class long, signature array<long>, gram long, seen long"
 _FRONT = "gram long, class long"
 _PARTS = "doc_id long, fragment int, grams array<long>"
 
@@ -49,8 +50,18 @@ def _class(grams: np.ndarray) -> int:
     return int(mix(grams + np.uint64(len(grams))).sum(dtype=np.uint64).view(np.int64)) if len(grams) else 0
 
 
+def _signature(grams: np.ndarray) -> np.ndarray:
+    """For each of SIGNATURE_BITS slots, whether an odd number of n-grams falls into it.
+
+    Every n-gram that only one of two sets has changes one bit, so the sets differ in at least as
+    many n-grams as their signatures do in bits.
+    """
+    odd = np.bincount((grams >> np.uint64(8)).astype(np.int64) % SIGNATURE_BITS, minlength=SIGNATURE_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _describe(size: int):
-    """Per document the size and key of its set; per batch the n-grams that many documents share."""
+    """Per document the size, key and signature of its set; per batch the n-grams that many documents share."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = _arrow(_SETS)
@@ -58,7 +69,7 @@ def _describe(size: int):
             sets = list(ngram_sets(batch["text"], size))
             n, none = len(sets), pa.nulls(len(sets), pa.int64())
             yield arrow_rows(schema, doc_id=batch["doc_id"], n=[len(s) for s in sets],
-                             **{"class": [_class(s) for s in sets]}, gram=none, seen=none)
+                             **{"class": [_class(s) for s in sets]}, signature=[_signature(s) for s in sets], gram=none, seen=none)
             if not n:
                 continue
             grams = np.sort(np.concatenate(sets))
@@ -66,7 +77,7 @@ def _describe(size: int):
             seen = np.diff(np.append(first, len(grams)))
             often = seen >= FREQUENT_FROM // 4
             none = pa.nulls(int(often.sum()), pa.int64())
-            yield arrow_rows(schema, doc_id=none, n=none, **{"class": none}, gram=grams[first[often]], seen=seen[often])
+            yield arrow_rows(schema, doc_id=none, n=none, **{"class": none}, signature=pa.nulls(len(none), pa.list_(pa.int64())), gram=grams[first[often]], seen=seen[often])
 
     return run
 
@@ -156,34 +167,81 @@ def _linked(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _compare(texts: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
-    """The links among candidate pairs (a, b) of documents with n_a and n_b n-grams."""
+def _compare(texts: DataFrame, signatures: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
+    """The links among candidate pairs (a, b) of documents with n_a and n_b n-grams.
+
+    Sizes and signatures (doc_id, signature) show for most pairs that they cannot link; the sets
+    themselves are compared for the others.
+    """
     fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    pairs = save(candidates.where(fits).select("a", "b", "n_a", "n_b").distinct(), "ngram_pairs")
+    pairs = candidates.where(fits).select("a", "b", "n_a", "n_b").distinct()
+    for side in "ab":
+        pairs = pairs.join(signatures.select(F.col("doc_id").alias(side), F.col("signature").alias(f"signature_{side}")), side)
+    bits = F.zip_with("signature_a", "signature_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    pairs = pairs.where(differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+    pairs = save(pairs.select("a", "b", "n_a", "n_b"), "ngram_pairs")
     wanted = KeyFilter(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id")
     parts = save(texts.mapInArrow(_parts(size, wanted), _PARTS), "ngram_parts")
     return save(_linked(pairs, parts, percent), "ngram_links")
 
 
-def _undecided(spokes: DataFrame, groups: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
-    """What is left to compare: buckets for another round, or all pairs if they are few.
+def _undecided(spokes: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What is left to compare: pairs of small buckets, and the rows (gram, left, right, node, group) of large ones.
 
-    Buckets lose the node that was compared with all others, and go when one group holds all
-    the rest.
+    Buckets lose the node that was compared with all others, and go when one group holds all the
+    rest. A large bucket is dealt into blocks, and every two blocks are compared on their own.
     """
     group = F.coalesce("component", "node").alias("group")
     rest = spokes.select("gram", F.col("a").alias("node"), F.col("n_a").alias("n")).join(groups, "node", "left").select("gram", "node", "n", group)
-    mixed = rest.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    rest = save(rest.join(mixed.select("gram"), "gram"), "ngram_buckets")
-    by_group = rest.groupBy("gram", "group").agg(F.count("*").cast("double").alias("n"))
-    by_gram = by_group.groupBy("gram").agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("pairs"), F.sum("n").alias("rows"))
-    pairs, rows = by_gram.agg(F.coalesce(F.sum("pairs"), F.lit(0.0)) / 2, F.coalesce(F.sum("rows"), F.lit(0.0))).first()
-    if pairs > PAIRS_PER_ROW * rows:
-        return rest.drop("group"), None
-    if not rows:
-        return None, None
-    other = rest.select("gram", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("group").alias("other"))
-    return None, rest.withColumnsRenamed({"node": "a", "n": "n_a"}).join(other, "gram").where("a > b AND group != other")
+    count = rest.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("members"))
+    rest = save(rest.join(count.where("low != high").select("gram", "members"), "gram"), "ngram_buckets")
+    small = rest.where(F.col("members") <= SMALL_BUCKET)
+    other = small.select("gram", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("group").alias("other"))
+    pairs = small.withColumnsRenamed({"node": "a", "n": "n_a"}).join(other, "gram").where("a > b AND group != other")
+    blocks = F.ceil(F.col("members") / BLOCK)
+    large = rest.where(F.col("members") > SMALL_BUCKET).withColumn("own", F.pmod(F.xxhash64("node"), blocks))
+    large = large.withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return pairs, large.select("gram", F.least("own", "with").alias("left"), F.greatest("own", "with").alias("right"), "node", "n", "group")
+
+
+def _join_groups(percent: int):
+    """Links that join the groups of a block: all overlaps at once, a fragment at a time."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        nodes, at, back = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
+        size, group = rows["n"].to_numpy()[at], rows["group"].to_numpy()[at].tolist()
+        overlap = np.zeros((len(nodes), len(nodes)), np.float32)
+        fragments, lists = rows["fragment"].to_numpy(), rows["grams"].combine_chunks()
+        for fragment in range(FRAGMENTS):
+            own = np.flatnonzero(fragments == fragment)
+            part = lists.take(pa.array(own))
+            owner = np.repeat(back[own], np.diff(np.asarray(part.offsets)))
+            _, gram, seen = np.unique(np.asarray(part.flatten()), return_inverse=True, return_counts=True)
+            place = np.where(seen > 1, np.cumsum(seen > 1) - 1, -1)[gram]  # only shared n-grams count
+            for low in range(0, int(place.max(initial=-1)) + 1, 4096):
+                keep = (place >= low) & (place < low + 4096)
+                has = np.zeros((len(nodes), min(4096, int(place.max()) + 1 - low)), np.float32)
+                has[owner[keep], place[keep] - low] = 1
+                overlap += has @ has.T
+        linked = overlap * (100 + percent) >= (size[:, None] + size[None, :]) * percent
+        joined = {g: g for g in group}
+
+        def root(g: int) -> int:
+            while joined[g] != g:
+                joined[g] = g = joined[joined[g]]
+            return g
+
+        links = []
+        for i in range(len(nodes)):
+            for j in np.flatnonzero(linked[i, :i]).tolist():
+                a, b = root(group[i]), root(group[j])
+                if a != b:
+                    joined[a] = b
+                    links.append((int(nodes[i]), int(nodes[j])))
+        return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return run
 
 
 def similar_groups(documents: DataFrame, percent: int = 80, size: int = 5) -> DataFrame:
@@ -199,6 +257,7 @@ def similar_groups(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     described = save(texts.mapInArrow(_describe(size), _SETS), "ngram_sets")
     sets = described.where("doc_id IS NOT NULL").select("doc_id", "n", "class")
+    signatures = described.where("n > 0").select("doc_id", "signature")
     often = described.where("gram IS NOT NULL").groupBy("gram").agg(F.sum("seen").alias("seen"))
     top = often.where(F.col("seen") >= FREQUENT_FROM).orderBy(F.desc("seen"), "gram").limit(FREQUENT).toArrow()
     order = spark.sparkContext.broadcast(_Order(top["gram"].to_numpy()[::-1].view(np.uint64)))
@@ -212,16 +271,16 @@ def similar_groups(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
         "ngram_buckets",
     )
 
-    links = groups = None
-    while bucket is not None:
-        hubs = bucket.groupBy("gram").agg(F.min("node").alias("b"), F.min_by("n", "node").alias("n_b"))
-        spokes = bucket.join(hubs, "gram").where("node != b").withColumnsRenamed({"node": "a", "n": "n_a"})
-        found = _compare(texts, spokes, size, percent)
-        links = found if links is None else links.union(found)
-        groups = save(components(links, "a", "b"), "ngram_groups")
-        bucket, pairs = _undecided(spokes, groups)
-        if pairs is not None:
-            groups = components(links.union(_compare(texts, pairs, size, percent)), "a", "b")
+    hubs = bucket.groupBy("gram").agg(F.min("node").alias("b"), F.min_by("n", "node").alias("n_b"))
+    spokes = bucket.join(hubs, "gram").where("node != b").withColumnsRenamed({"node": "a", "n": "n_a"})
+    links = _compare(texts, signatures, spokes, size, percent)
+    pairs, large = _undecided(spokes, save(components(links, "a", "b"), "ngram_groups"))
+    links = links.union(_compare(texts, signatures, pairs, size, percent))
+    wanted = KeyFilter(large.select("node").distinct(), "node")
+    parts = save(texts.mapInArrow(_parts(size, wanted), _PARTS), "ngram_parts").withColumnRenamed("doc_id", "node")
+    blocks = large.join(parts, "node").groupBy("gram", "left", "right")
+    links = links.union(save(blocks.applyInArrow(_join_groups(percent), "a long, b long"), "ngram_links"))
+    groups = save(components(links, "a", "b"), "ngram_groups")
     return (
         sets.join(nodes, ["class", "n"], "left")
         .join(groups, "node", "left")
