@@ -7,9 +7,9 @@ pair the overlap is counted in every fragment on its own and summed.
 
 Documents with equal n-gram sets are one node. Groups need no pair of each two members: in a
 bucket of nodes that share a front n-gram, one node is compared with all others, which usually
-joins most of them. Only buckets that still hold several groups are compared in full, the large
-ones in blocks that give out no more links than it takes to join their groups. The groups are
-therefore exactly those that all links give.
+joins most of them. Only in buckets that still hold several groups are the others compared too,
+between groups; large buckets go through it in blocks that give out just the pairs whose signatures
+allow a link. The groups are therefore exactly those that all links give.
 """
 
 from __future__ import annotations
@@ -205,41 +205,21 @@ def _undecided(spokes: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFra
     return pairs, large.select("gram", F.least("own", "with").alias("left"), F.greatest("own", "with").alias("right"), "node", "n", "group")
 
 
-def _join_groups(percent: int):
-    """Links that join the groups of a block: all overlaps at once, a fragment at a time."""
+def _near(percent: int):
+    """Pairs of a block in different groups whose signatures allow a link."""
 
     def run(rows: pa.Table) -> pa.Table:
-        nodes, at, back = np.unique(rows["node"].to_numpy(), return_index=True, return_inverse=True)
-        size, group = rows["n"].to_numpy()[at], rows["group"].to_numpy()[at].tolist()
-        overlap = np.zeros((len(nodes), len(nodes)), np.float32)
-        fragments, lists = rows["fragment"].to_numpy(), rows["grams"].combine_chunks()
-        for fragment in range(FRAGMENTS):
-            own = np.flatnonzero(fragments == fragment)
-            part = lists.take(pa.array(own))
-            owner = np.repeat(back[own], np.diff(np.asarray(part.offsets)))
-            _, gram, seen = np.unique(np.asarray(part.flatten()), return_inverse=True, return_counts=True)
-            place = np.where(seen > 1, np.cumsum(seen > 1) - 1, -1)[gram]  # only shared n-grams count
-            for low in range(0, int(place.max(initial=-1)) + 1, 4096):
-                keep = (place >= low) & (place < low + 4096)
-                has = np.zeros((len(nodes), min(4096, int(place.max()) + 1 - low)), np.float32)
-                has[owner[keep], place[keep] - low] = 1
-                overlap += has @ has.T
-        linked = overlap * (100 + percent) >= (size[:, None] + size[None, :]) * percent
-        joined = {g: g for g in group}
-
-        def root(g: int) -> int:
-            while joined[g] != g:
-                joined[g] = g = joined[joined[g]]
-            return g
-
-        links = []
-        for i in range(len(nodes)):
-            for j in np.flatnonzero(linked[i, :i]).tolist():
-                a, b = root(group[i]), root(group[j])
-                if a != b:
-                    joined[a] = b
-                    links.append((int(nodes[i]), int(nodes[j])))
-        return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+        nodes, size, group = (rows[c].to_numpy() for c in ("node", "n", "group"))
+        bits = np.unpackbits(np.asarray(rows["signature"].combine_chunks().flatten()).view(np.uint8).reshape(len(nodes), -1), axis=1)
+        signs = bits.astype(np.float32) * 2 - 1
+        found = []
+        for low in range(0, len(nodes), BLOCK):
+            own = slice(low, low + BLOCK)
+            differ = (SIGNATURE_BITS - signs[own] @ signs.T) / 2
+            near = differ * (100 + percent) <= (size[own, None] + size) * (100 - percent)
+            i, j = np.nonzero(near & (group[own, None] != group) & (nodes[own, None] > nodes))
+            found.append(np.stack([nodes[own][i], nodes[j], size[own][i], size[j]]))
+        return pa.table(list(np.concatenate(found, axis=1)), ["a", "b", "n_a", "n_b"])
 
     return run
 
@@ -275,11 +255,9 @@ def similar_groups(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
     spokes = bucket.join(hubs, "gram").where("node != b").withColumnsRenamed({"node": "a", "n": "n_a"})
     links = _compare(texts, signatures, spokes, size, percent)
     pairs, large = _undecided(spokes, save(components(links, "a", "b"), "ngram_groups"))
+    large = large.join(signatures.withColumnRenamed("doc_id", "node"), "node").groupBy("gram", "left", "right")
+    pairs = pairs.select("a", "b", "n_a", "n_b").union(large.applyInArrow(_near(percent), "a long, b long, n_a long, n_b long"))
     links = links.union(_compare(texts, signatures, pairs, size, percent))
-    wanted = KeyFilter(large.select("node").distinct(), "node")
-    parts = save(texts.mapInArrow(_parts(size, wanted), _PARTS), "ngram_parts").withColumnRenamed("doc_id", "node")
-    blocks = large.join(parts, "node").groupBy("gram", "left", "right")
-    links = links.union(save(blocks.applyInArrow(_join_groups(percent), "a long, b long"), "ngram_links"))
     groups = save(components(links, "a", "b"), "ngram_groups")
     return (
         sets.join(nodes, ["class", "n"], "left")
