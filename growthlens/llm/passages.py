@@ -24,8 +24,8 @@ SEED_WORDS = 6
 SEED_STEP = 8
 LEAST_WORDS = 50  # equal words of a passage
 REACH = 64  # words by which a chain may grow at each end
-GAP_COST = 0.2  # for each word between two chained matches, in either document
-LEAST_SCORE = 2.0
+GAP_COST = 0.02  # for each word between two chained matches, in either document
+LEAST_SCORE = 1.0
 
 _SEEDS = "seed long, doc_id long, place int, first boolean"
 _CHAINS = "doc_id long, source_doc_id long, at array<int>, source_at array<int>, size array<int>"
@@ -92,7 +92,7 @@ def _anchors(at: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def chains(at: np.ndarray, source: np.ndarray) -> Iterator[tuple[list[int], list[int], list[int]]]:
-    """The best chains of matches between two documents, each match in one chain."""
+    """The best chains of matches between two documents, no two of them over the same words."""
     at, source, size = (x.tolist() for x in _anchors(at, source))
     n = len(at)
     rank = {s: i + 1 for i, s in enumerate(sorted(set(source)))}
@@ -111,6 +111,7 @@ def chains(at: np.ndarray, source: np.ndarray) -> Iterator[tuple[list[int], list
             tree[k] = max(tree[k], entry)
             k += k & -k
     used = [False] * n
+    taken: list[tuple[int, int]] = []
     for i in sorted(range(n), key=lambda i: -score[i]):
         if score[i] < LEAST_SCORE:
             break
@@ -119,8 +120,9 @@ def chains(at: np.ndarray, source: np.ndarray) -> Iterator[tuple[list[int], list
             used[i] = True
             chain.append(i)
             i = before[i]
-        if chain and sum(size[i] - SEED_WORDS + 1 for i in chain) >= LEAST_SCORE:
-            chain.reverse()
+        chain.reverse()
+        if chain and not any(a < at[chain[-1]] + size[chain[-1]] and at[chain[0]] < b for a, b in taken):
+            taken.append((at[chain[0]], at[chain[-1]] + size[chain[-1]]))
             yield [at[i] for i in chain], [source[i] for i in chain], [size[i] for i in chain]
 
 
@@ -132,8 +134,7 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.flatnonzero(np.diff(rows[0]) | np.diff(rows[1])) + 1
         found = []
         for a, b in zip([0, *cuts], [*cuts, rows.shape[1]]):
-            if b - a > 1:
-                found += [(int(rows[0, a]), int(rows[1, a]), *c) for c in chains(rows[2, a:b], rows[3, a:b])]
+            found += [(int(rows[0, a]), int(rows[1, a]), *c) for c in chains(rows[2, a:b], rows[3, a:b])]
         columns = zip(*found) if found else [[]] * 5
         return arrow_rows(_schema(_CHAINS), **dict(zip(_schema(_CHAINS).names, columns)))
 
