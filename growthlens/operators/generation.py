@@ -20,17 +20,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from growthlens.session import new_work_dir
+from growthlens.session import factory_key, new_work_dir
 
 Generate = Callable[[Sequence[str]], Sequence[tuple[str | None, float | None]]]
 GeneratorFactory = Callable[[], Generate]
 
-_LOADED: dict[int, Generate] = {}
+_LOADED: dict[str, Generate] = {}
 
 
-def _model_for(factory: GeneratorFactory) -> Generate:
-    """The worker-wide instance built by `factory`, created on first use."""
-    key = id(factory)
+def _model_for(key: str, factory: GeneratorFactory) -> Generate:
+    """The worker-wide instance built by the factory named `key`, created on first use."""
     if key not in _LOADED:
         _LOADED[key] = factory()
     return _LOADED[key]
@@ -142,8 +141,10 @@ def generate(
         ]
     )
 
+    key = factory_key(factory)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = _model_for(factory)
+        model = _model_for(key, factory)
         for pdf in batches:
             texts: list[str | None] = []
             scores: list[float | None] = []

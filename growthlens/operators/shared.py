@@ -44,7 +44,7 @@ def join_small(
     return big.join(small, on, how)
 
 
-def ranked(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+def ranked(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", kind: str = "int") -> DataFrame:
     """Number all rows 1..n in a total order, without gathering them into one task.
 
     The rows are range-partitioned and sorted, then saved to the shared checkpoint folder
@@ -70,7 +70,7 @@ def ranked(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> Da
     pos = F.col("_mid") - F.shiftleft(F.col("_part"), _ROW_BITS)
     return (
         with_part.join(F.broadcast(offsets), "_part")
-        .withColumn(rank_col, (F.col("_offset") + pos + 1).cast("int"))
+        .withColumn(rank_col, (F.col("_offset") + pos + 1).cast(kind))
         .drop("_mid", "_part", "_offset")
     )
 

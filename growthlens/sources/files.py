@@ -74,14 +74,15 @@ def read_play_csv(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("_loaded", F.col("_metadata.file_modification_time"))
         .withColumn("_pos", F.monotonically_increasing_id())
     )
-    present = set(raw.columns)
+    present = {c.strip().lower(): c for c in reversed(raw.columns)}
+    present.setdefault("app", present.get("app name", raw.columns[0]))
 
     def cell(header: str):
-        c = F.col(f"`{header}`") if header in present else F.lit(None).cast("string")
+        c = F.col(f"`{present[header.lower()]}`") if header.lower() in present else F.lit(None).cast("string")
         return F.when(~c.isin(*MISSING_TOKENS), c)
 
     slim = raw.select("_file", "_block", "_pos", "_loaded", *[cell(h).alias(c) for h, c in PLAY_CSV_COLUMNS])
-    numbered = ranked(slim, [F.col("_file"), F.col("_block"), F.col("_pos")], "_n")
+    numbered = ranked(slim, [F.col("_file"), F.col("_block"), F.col("_pos")], "_n", "bigint")
     firsts = numbered.groupBy("_file").agg(F.min("_n").alias("_first"))
     with_first = join_small(numbered, firsts, "_file")
     return with_first.select(

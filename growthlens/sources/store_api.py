@@ -27,13 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
+from growthlens.session import factory_key
+
 Transport = Callable[[Mapping[str, Any]], tuple[int, str]]
 TransportFactory = Callable[[], Transport]
 
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 DEFAULT_COUNTRY = "us"
 
-_TRANSPORTS: dict[int, Transport] = {}
+_TRANSPORTS: dict[str, Transport] = {}
 
 
 def http_transport(
@@ -67,8 +69,7 @@ def http_transport(
     return factory
 
 
-def _transport_for(factory: TransportFactory) -> Transport:
-    key = id(factory)
+def _transport_for(key: str, factory: TransportFactory) -> Transport:
     if key not in _TRANSPORTS:
         _TRANSPORTS[key] = factory()
     return _TRANSPORTS[key]
@@ -101,6 +102,8 @@ def fetch_app_details(
         source = source.repartition(partitions, "app_id")
     schema = StructType([*source.schema.fields, *FETCH_COLUMNS])
 
+    key = factory_key(transport)
+
     def one(call: Transport, row: Mapping[str, Any]) -> tuple:
         started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         try:
@@ -112,7 +115,7 @@ def fetch_app_details(
         return status, body, error, started, finished
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        call = _transport_for(transport)
+        call = _transport_for(key, transport)
         with ThreadPoolExecutor(max_workers=max_in_flight) as pool:
             for pdf in batches:
                 rows = pdf.to_dict("records")

@@ -1,8 +1,7 @@
 """Continuous cleaning of the App Store fetch log as it arrives.
 
-Redelivered log lines are dropped with streaming state keyed by fetch_id, bounded by a
-watermark on arrival time: a copy is recognised as long as it arrives within
-`redelivery_window` of the newest line seen. Each micro-batch writes its cleaned records
+Redelivered log lines are dropped exactly, however late they come: the streaming state keeps
+every fetch_id seen, and a line that arrives late for the first time is kept. Each micro-batch writes its cleaned records
 and its quarantined bodies into folders named by the batch id, overwriting them, so a
 batch that is replayed after a failure rewrites exactly the same files.
 """
@@ -15,32 +14,27 @@ from pyspark.sql.streaming import StreamingQuery
 from growthlens.operators import appstore as store
 from growthlens.sources.tables import stream_table
 
-DEFAULT_REDELIVERY_WINDOW = "7 days"
-
 
 def start_appstore_clean(
     spark: SparkSession,
     source: str,
     output: str,
     checkpoint: str,
-    redelivery_window: str = DEFAULT_REDELIVERY_WINDOW,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Clean fetch-log files from `source` into `output`/clean and `output`/quarantine."""
-    lines = (
-        stream_table(spark, source, "appstore_fetches", max_files_per_trigger)
-        .withWatermark("received_at", redelivery_window)
-        .dropDuplicatesWithinWatermark(["fetch_id"])
-    )
+    lines = stream_table(spark, source, "appstore_fetches", max_files_per_trigger).dropDuplicates(["fetch_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         store.clean(store.records(batch, dedupe=False)).write.mode("overwrite").parquet(
             f"{output}/clean/batch_id={batch_id}"
         )
         store.quarantined(batch, dedupe=False).write.mode("overwrite").parquet(
             f"{output}/quarantine/batch_id={batch_id}"
         )
+        batch.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
