@@ -31,26 +31,23 @@ def money(c: Column | str) -> Column:
 def plain_decimal(c: Column | str) -> Column:
     """A double as its shortest decimal with at least one fractional digit ('318.0', '4.63').
 
-    Whole values are written digit by digit, never in exponent form, so large counts read
-    '12345678.0' rather than '1.2345678E7'.
+    Digits are written out at every magnitude, never in exponent form: '12345678.5', '0.00001'.
     """
-    d = _col(c)
-    whole = (d == F.floor(d)) & (F.abs(d) < 1e18)
-    return (
-        F.when(whole, F.concat(d.try_cast("decimal(38,0)").cast("string"), F.lit(".0")))
-        .otherwise(d.cast("string"))
-    )
+    text = _col(c).cast("double").cast("string")
+    part = [F.regexp_extract(text, r"^(-?)([0-9])[.]([0-9]+)E(-?[0-9]+)$", i) for i in range(1, 5)]
+    digits = F.concat(part[1], F.when(part[2] == "0", F.lit("")).otherwise(part[2]))
+    power = part[3].try_cast("int")
+    padded = F.concat(digits, F.repeat(F.lit("0"), power + 2 - F.length(digits)))
+    large = F.concat(part[0], F.substring(padded, F.lit(1), power + 1), F.lit("."), F.substring(padded, power + 2, F.length(padded)))
+    small = F.concat(part[0], F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power >= 0, large).when(power < 0, small).otherwise(text)
 
 
 def plain_number(c: Column | str) -> Column:
     """A value for prompts: numbers in plain decimal (never exponent form), text as written."""
     raw = _col(c)
-    d = raw.try_cast("double")
-    whole = (d == F.floor(d)) & (F.abs(d) < 1e18)
-    number = F.when(whole, d.try_cast("decimal(38,0)").cast("string")).otherwise(
-        F.regexp_replace(d.try_cast("decimal(38,10)").cast("string"), r"0+$", "")
-    )
-    return F.when(d.isNotNull(), number).otherwise(raw.cast("string"))
+    number = F.regexp_replace(plain_decimal(raw.try_cast("double")), r"[.]0$", "")
+    return F.coalesce(number, raw.cast("string"))
 
 
 def title_label(c: Column | str) -> Column:

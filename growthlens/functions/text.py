@@ -35,30 +35,3 @@ def normalize_header(c: Column | str) -> Column:
 
 
 __all__ = ["BULLET_EDGE", "MAX_BULLETS", "TRIM_WS", "extract_bullets", "normalize_header", "strip_ws"]
-
-
-# Java writes doubles of 1e7 and above (and below 1e-3) in exponent form; JSON text that
-# said 80842802.0 comes back from Spark's JSON reader as 8.0842802E7.
-_JAVA_EXPONENT = r"^-?[0-9][.][0-9]+E-?[0-9]+\z"
-_NUMERIC_VARIANT = r"^(DECIMAL|DOUBLE|FLOAT|BIGINT|INT|SMALLINT|TINYINT)"
-
-
-def json_field_text(parsed: Column, field: str, text: Column) -> Column:
-    """A JSON field as text in its JSON spelling: strings as written, numbers as plain decimals.
-
-    `text` is the field as read by `from_json` into a string; `parsed` is the same object
-    as a variant (`try_parse_json`), used only to tell numbers from strings, so a string
-    value that happens to look like '1.0E7' is left alone. Plain spelling is restored for
-    magnitudes from 1e-4 up to 1e16, where JSON writers do not use exponents.
-    """
-    kind = F.schema_of_variant(F.variant_get(parsed, f"$.{field}", "variant"))
-    magnitude = F.abs(text.try_cast("double"))
-    digits = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"0+\z", "")
-    plain = F.when(digits.endswith("."), F.concat(digits, F.lit("0"))).otherwise(digits)
-    rewrite = (
-        kind.rlike(_NUMERIC_VARIANT)
-        & text.rlike(_JAVA_EXPONENT)
-        & (magnitude >= 1e-4)
-        & (magnitude < 1e16)
-    )
-    return F.when(rewrite, plain).otherwise(text)

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from growthlens.functions.numeric import TRIM_WS, num_or, price_type
-from growthlens.functions.text import json_field_text
+from growthlens.functions.json_text import JSON_OPTIONS, json_kind, numbers_as_text, parse, without_strings
+from growthlens.functions.numeric import num_or, price_type
 
 RECORD_FIELDS: tuple[str, ...] = ("name", "category", "rating", "reviews", "installs", "price")
 RECORD_SCHEMA = ", ".join(f"{f} string" for f in RECORD_FIELDS)
@@ -28,63 +28,49 @@ PAYLOAD_SCHEMA = (
 OK_STATUS = 200
 
 
-def _lstrip(c: Column) -> Column:
-    return F.regexp_replace(c, TRIM_WS, "")
-
-
 def distinct_lines(fetches: DataFrame) -> DataFrame:
     """The log with redelivered lines (exact copies, same fetch_id) counted once."""
     return fetches.dropDuplicates(["fetch_id"])
 
 
-def body_kind(body: Column) -> Column:
-    """'object', 'array' or NULL (not parseable JSON, or another JSON value)."""
-    valid = F.try_parse_json(body).isNotNull()
-    head = F.substring(_lstrip(body), 1, 1)
-    return F.when(valid & (head == "{"), F.lit("object")).when(valid & (head == "["), F.lit("array"))
-
-
 def _elements(body: Column, kind: Column) -> Column:
     """(elem_pos, payload) for every JSON object the body holds, in order."""
-    items = F.when(kind == "object", F.array(body)).when(kind == "array", F.from_json(body, "array<string>"))
-    indexed = F.transform(items, lambda e, i: F.struct(i.alias("elem_pos"), e.alias("payload")))
-    return F.filter(indexed, lambda e: F.substring(_lstrip(e["payload"]), 1, 1) == "{")
+    listed = F.when(kind == "object", F.concat(F.lit("["), body, F.lit("]"))).when(kind == "array", body)
+    items = parse(numbers_as_text(listed), "array<string>")
+    shapes = parse(without_strings(listed), "array<string>")
+    typed = F.zip_with(items, shapes, lambda item, shape: F.when(shape.startswith("{"), item))
+    indexed = F.transform(typed, lambda e, i: F.struct(i.alias("elem_pos"), e.alias("payload")))
+    return F.filter(indexed, lambda e: e["payload"].isNotNull())
 
 
-def records(fetches: DataFrame, dedupe: bool = True) -> DataFrame:
-    """One raw record per returned app, with the nested payload kept for flattening.
+def records(fetches: DataFrame, dedupe: bool = True, payload: bool = False) -> DataFrame:
+    """One raw record per returned app; with `payload`, its whole JSON object is kept for flattening.
 
     Non-200 lines give one empty record (the store client answers failures with an empty
     object); a 200 object body gives one record, an array body one per object element;
-    unparseable 200 bodies give none (see `quarantined`). Pass `dedupe=False` when
-    redelivered lines were already removed (as the streaming job does with its state).
+    unparseable 200 bodies give none (see `quarantined`). Fields are text: strings as written,
+    numbers in their JSON spelling (also inside nested values, where they become strings).
+    Bodies are parsed before redelivered lines are removed, so only the record's own fields
+    are shuffled. Pass `dedupe=False` when such lines were already removed.
     """
-    lines = distinct_lines(fetches) if dedupe else fetches
-    kind = body_kind(F.col("body"))
     empty = F.array(F.struct(F.lit(0).alias("elem_pos"), F.lit(None).cast("string").alias("payload")))
-    elems = F.when(F.col("status") != OK_STATUS, empty).otherwise(
-        F.coalesce(_elements(F.col("body"), kind), F.array().cast("array<struct<elem_pos:int,payload:string>>"))
-    )
-    exploded = lines.select("fetch_id", "app_id", "status", F.inline(elems)).withColumn(
-        "_variant", F.try_parse_json("payload")
-    )
-    fields = F.from_json(F.col("payload"), RECORD_SCHEMA)
-    return exploded.select(
+    elems = F.when(F.col("status") != OK_STATUS, empty).otherwise(_elements(F.col("body"), json_kind(F.col("body"))))
+    fields = parse(F.col("payload"), RECORD_SCHEMA)
+    found = fetches.select("fetch_id", "app_id", "status", F.inline(elems)).select(
         "fetch_id",
         F.col("elem_pos").cast("int"),
         "app_id",
         "status",
-        *[json_field_text(F.col("_variant"), f, fields[f]).alias(f) for f in RECORD_FIELDS],
-        "payload",
+        *[fields[f].alias(f) for f in RECORD_FIELDS],
+        *(["payload"] if payload else []),
     )
+    return found.dropDuplicates(["fetch_id", "elem_pos"]) if dedupe else found
 
 
 def quarantined(fetches: DataFrame, dedupe: bool = True) -> DataFrame:
     """Status-200 lines whose body is not JSON, kept with their fetch_id for inspection."""
-    lines = distinct_lines(fetches) if dedupe else fetches
-    return lines.where((F.col("status") == OK_STATUS) & body_kind(F.col("body")).isNull()).select(
-        "fetch_id", "app_id", "received_at", "body"
-    )
+    bad = fetches.where((F.col("status") == OK_STATUS) & json_kind(F.col("body")).isNull())
+    return (distinct_lines(bad) if dedupe else bad).select("fetch_id", "app_id", "received_at", "body")
 
 
 def clean(recs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -114,26 +100,31 @@ def latest_per_app(fetches: DataFrame) -> DataFrame:
     and redelivered lines count once. A partial aggregation per app keeps a very popular
     app from gathering its whole log in one task.
     """
-    lines = distinct_lines(fetches)
-    candidate = (F.col("status") == OK_STATUS) & (body_kind(F.col("body")) == "object")
+    fields = parse(numbers_as_text(F.col("body")), RECORD_SCHEMA)
+    usable = (F.col("status") == OK_STATUS) & (json_kind(F.col("body")) == "object")
+    narrow = ("name", "category", "rating", "reviews", "price")
+    lines = distinct_lines(
+        fetches.select(
+            "app_id", "fetch_id", "requested_at", F.coalesce(usable, F.lit(False)).alias("usable"),
+            *[F.when(usable, fields[f]).alias(f) for f in narrow],
+        )
+    )
     per_app = lines.groupBy("app_id").agg(
         F.max_by(
-            F.when(candidate, F.struct("fetch_id", "requested_at", "body")),
-            F.when(candidate, F.struct("requested_at", "fetch_id")),
+            F.when(F.col("usable"), F.struct("fetch_id", "requested_at", *narrow)),
+            F.when(F.col("usable"), F.struct("requested_at", "fetch_id")),
         ).alias("latest"),
         F.count(F.lit(1)).cast("bigint").alias("fetches"),
     )
-    chosen = per_app.where(F.col("latest").isNotNull())
-    fields = F.from_json(F.col("latest.body"), RECORD_SCHEMA)
-    price = num_or(fields["price"], 0.0)
-    return chosen.select(
+    price = num_or("price", 0.0)
+    return per_app.where(F.col("latest").isNotNull()).select("app_id", "latest.*", "fetches").select(
         "app_id",
-        F.col("latest.fetch_id").alias("fetch_id"),
-        F.col("latest.requested_at").alias("requested_at"),
-        fields["name"].alias("App"),
-        fields["category"].alias("Category"),
-        num_or(fields["rating"], 0.0).alias("Rating"),
-        num_or(fields["reviews"], 0.0).alias("Reviews"),
+        "fetch_id",
+        "requested_at",
+        F.col("name").alias("App"),
+        F.col("category").alias("Category"),
+        num_or("rating", 0.0).alias("Rating"),
+        num_or("reviews", 0.0).alias("Reviews"),
         price.alias("Price"),
         price_type(price).alias("Type"),
         "fetches",
@@ -145,7 +136,7 @@ def flatten(df: DataFrame, column: str, schema: str | StructType = PAYLOAD_SCHEM
 
     Nested objects become `developer.name`-style columns; lists stay whole as arrays.
     """
-    parsed = F.from_json(F.col(column), schema)
+    parsed = F.from_json(F.col(column), schema, JSON_OPTIONS)
     struct_type = (
         schema if isinstance(schema, StructType) else df.select(parsed.alias("_p")).schema["_p"].dataType
     )

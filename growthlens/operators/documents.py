@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from growthlens.functions.json_text import json_kind, numbers_as_text, parse, without_strings
 from growthlens.functions.numeric import cap_rating, compact_number, num, num_or, strip_ws
-from growthlens.functions.text import extract_bullets, json_field_text
+from growthlens.functions.text import extract_bullets
 
 BLOCK_MARK = "=== Category:"
 BLOCK_END = "==="
@@ -141,23 +142,23 @@ def render_blocks(drafts: DataFrame) -> DataFrame:
 # --- keyed insight documents ---------------------------------------------------------
 
 
-def _doc_map(body: Column) -> Column:
-    """The document as a key -> raw JSON value map, or NULL when it is not a JSON object."""
-    is_object = F.substring(strip_ws(body), 1, 1) == "{"
-    return F.when(is_object, F.from_json(body, "map<string,string>"))
+def _is_document(body: Column) -> Column:
+    return F.coalesce(json_kind(body) == "object", F.lit(False))
 
 
 def insight_entries(docs: DataFrame) -> DataFrame:
     """One row per distinct app key of each insight document, in key order.
 
-    A repeated key keeps its first position and takes its last value. Fields are kept as
+    A repeated key keeps its first position and takes its last value; a value that is not an
+    object has no fields. Fields are kept as
     text (numbers in their JSON spelling) and `field_present` lists the fields the entry has.
     The work per document is a sort of its own entries, with no shuffle.
     """
     # Sort the entries by (key, position) inside the row, flag each key's first and last
     # occurrence by looking at the neighbours, and pair them up: O(k log k) per document.
     sorted_entries = (
-        "array_sort(transform(map_entries(_doc), (e, i) -> named_struct('k', e.key, 'i', i, 'v', e.value)))"
+        "array_sort(transform(map_entries(_doc), (e, i) -> named_struct('k', e.key, 'i', i, "
+        "'v', if(startswith(_shapes[i], '{'), e.value, NULL))))"
     )
     flagged = (
         "transform(_sorted, (x, j) -> named_struct('k', x.k, 'i', x.i, 'v', x.v, "
@@ -171,17 +172,17 @@ def insight_entries(docs: DataFrame) -> DataFrame:
         "(f, l) -> named_struct('first_i', f, 'app', l.k, 'v', l.v)))"
     )
     docs = (
-        docs.withColumn("_doc", _doc_map(F.col("body")))
+        docs.where(_is_document(F.col("body")))
+        .withColumn("_doc", parse(numbers_as_text(F.col("body")), "map<string,string>"))
+        .withColumn("_shapes", F.map_values(parse(without_strings(F.col("body")), "map<string,string>")))
         .withColumn("_sorted", F.expr(sorted_entries))
         .withColumn("_flagged", F.expr(flagged))
     )
     chosen = F.expr(paired)
-    exploded = docs.select("doc_id", F.posexplode(chosen).alias("key_pos", "e")).withColumn(
-        "_variant", F.try_parse_json("e.v")
-    )
+    exploded = docs.select("doc_id", F.posexplode(chosen).alias("key_pos", "e"))
     value = F.col("e.v")
-    fields = F.from_json(value, INSIGHT_SCHEMA)
-    present_map = F.from_json(value, "map<string,string>")
+    fields = parse(value, INSIGHT_SCHEMA)
+    present_map = parse(value, "map<string,string>")
     present = F.filter(
         F.array(*[F.lit(f) for f in INSIGHT_FIELDS]), lambda f: F.coalesce(F.map_contains_key(present_map, f), F.lit(False))
     )
@@ -191,17 +192,14 @@ def insight_entries(docs: DataFrame) -> DataFrame:
         F.col("e.app").alias("app"),
         fields["insights"].alias("insights"),
         num(fields["confidence"]).alias("confidence"),
-        *[
-            json_field_text(F.col("_variant"), f, fields[f]).alias(f)
-            for f in ("category", "rating", "reviews", "installs", "price")
-        ],
+        *[fields[f].alias(f) for f in ("category", "rating", "reviews", "installs", "price")],
         present.alias("field_present"),
     )
 
 
 def unreadable_documents(docs: DataFrame) -> DataFrame:
     """Insight documents that are not a readable JSON object, kept with their doc_id."""
-    return docs.where(_doc_map(F.col("body")).isNull()).select("doc_id", "path", "written_at", "body")
+    return docs.where(~_is_document(F.col("body"))).select("doc_id", "path", "written_at", "body")
 
 
 def normalize_entries(entries: DataFrame, cap: bool = True) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from growthlens.functions.json_text import parse
 from growthlens.operators import appstore as store
 from growthlens.operators import catalog as cat
 from growthlens.operators import listings as play
@@ -54,7 +55,7 @@ def play_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appstore_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw record per returned app in the fetch log."""
-    return store.records(_fetches(spark, data_dir)).drop("payload")
+    return store.records(_fetches(spark, data_dir))
 
 
 def appstore_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +70,7 @@ def appstore_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appstore_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every App Store payload object flattened to dotted leaf columns, lists kept whole."""
-    recs = store.records(_fetches(spark, data_dir)).where(F.col("payload").isNotNull())
+    recs = store.records(_fetches(spark, data_dir), payload=True).where(F.col("payload").isNotNull())
     return store.flatten(recs, "payload", keep=("fetch_id", "elem_pos"))
 
 
@@ -82,8 +83,8 @@ def catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stores in the catalog schema, with each listing's description kept for prompts."""
     light = play.light_clean(_listings(spark, data_dir), keep=("description",))
     play_side = cat.play_rows(light, F.col("description"))
-    cleaned = store.clean(store.records(_fetches(spark, data_dir)), keep=("payload",))
-    description = F.from_json("payload", "description string")["description"]
+    cleaned = store.clean(store.records(_fetches(spark, data_dir), payload=True), keep=("payload",))
+    description = parse(F.col("payload"), "description string")["description"]
     return cat.unify(play_side, cat.appstore_rows(cleaned, description))
 
 
@@ -142,7 +143,7 @@ def _top_apps_with_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     # Ten rows, saved once so the id lists and the final join do not each re-rank the catalog.
     shared_root(spark)
-    top = cat.top_apps(cat.first_per_app(unified_catalog(spark, data_dir))).checkpoint(eager=True)
+    top = cat.top_apps(catalog_first_per_app(spark, data_dir)).checkpoint(eager=True)
     ids = top.select("source", "src_id", "elem_pos")
     play_ids = ids.where(F.col("source") == cat.PLAY).select(F.col("src_id").alias("row_id"))
     store_ids = ids.where(F.col("source") == cat.APPSTORE).select(F.col("src_id").alias("fetch_id"))
@@ -151,12 +152,12 @@ def _top_apps_with_description(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(F.broadcast(play_ids), "row_id", "left_semi")
         .select(F.lit(cat.PLAY).alias("source"), F.col("row_id").alias("src_id"), F.lit(0).alias("elem_pos"), "description")
     )
-    store_recs = store.records(_fetches(spark, data_dir).join(F.broadcast(store_ids), "fetch_id", "left_semi"))
+    store_recs = store.records(_fetches(spark, data_dir).join(F.broadcast(store_ids), "fetch_id", "left_semi"), payload=True)
     store_desc = store_recs.select(
         F.lit(cat.APPSTORE).alias("source"),
         F.col("fetch_id").alias("src_id"),
         "elem_pos",
-        F.from_json("payload", "description string")["description"].alias("description"),
+        parse(F.col("payload"), "description string")["description"].alias("description"),
     )
     descriptions = play_desc.unionByName(store_desc)
     return top.join(descriptions, ["source", "src_id", "elem_pos"], "left")
@@ -164,7 +165,7 @@ def _top_apps_with_description(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_apps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best apps across both stores."""
-    return _top_apps_with_description(spark, data_dir).select(
+    return cat.top_apps(catalog_first_per_app(spark, data_dir)).select(
         "rank", "source", "App", "Category", "Rating", "Reviews", "Installs", "Price"
     )
 

@@ -88,11 +88,19 @@ def batch_generate(
     return gen.generate(prompts, factory=factory, partitions=partitions)
 
 
-def campaign_report(spark: SparkSession, data_dir: str, factory: gen.GeneratorFactory = gen.outline_writer) -> DataFrame:
-    """Markdown executive report: rows processed, top opportunities, picks and generated copy."""
+def campaign_report(
+    spark: SparkSession,
+    data_dir: str,
+    factory: gen.GeneratorFactory = gen.outline_writer,
+    creatives: DataFrame | None = None,
+) -> DataFrame:
+    """Markdown executive report: rows processed, top opportunities, picks and generated copy.
+
+    `creatives` is the result of `category_creatives` where it exists already; else it is made.
+    """
     return campaign_report_row(
         camp.conformed(spark, data_dir),
         camp.top_seo_opportunities(spark, data_dir),
         camp.top_category_recommendations(spark, data_dir),
-        category_creatives(spark, data_dir, factory),
+        creatives if creatives is not None else category_creatives(spark, data_dir, factory),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.operators import appstore as store
+from growthlens.operators.generation import GeneratorFactory, outline_writer
 from growthlens.plans import campaigns, catalog, documents, generation
 from growthlens.sources.sinks import write_json_records, write_partitioned_text, write_table, write_text_file
 from growthlens.sources.tables import read_table
@@ -86,10 +87,14 @@ def save_category_report(spark: SparkSession, data_dir: str, out_dir: str) -> No
     write_text_file(catalog.category_report(spark, data_dir), "report", f"{out_dir}/category_report")
 
 
-def save_campaign_report(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """The campaign report as a Markdown file and the generated copy as one block file."""
-    write_text_file(generation.campaign_report(spark, data_dir), "report", f"{out_dir}/campaign_report")
-    blocks = generation.category_creatives(spark, data_dir).where(F.col("block").isNotNull())
+def save_campaign_report(
+    spark: SparkSession, data_dir: str, out_dir: str, factory: GeneratorFactory = outline_writer
+) -> None:
+    """The campaign report as a Markdown file and the same generated copy as one block file."""
+    creatives = generation.category_creatives(spark, data_dir, factory)
+    report = generation.campaign_report(spark, data_dir, creatives=creatives)
+    write_text_file(report, "report", f"{out_dir}/campaign_report")
+    blocks = creatives.where(F.col("block").isNotNull())
     text = blocks.agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("rank", "block"))), lambda x: x["block"]), "").alias("text"))
     write_text_file(text, "text", f"{out_dir}/category_creatives")
 

@@ -1,7 +1,8 @@
 """Continuous cleaning of the App Store fetch log as it arrives.
 
 Redelivered log lines are dropped exactly, however late they come: the streaming state keeps
-every fetch_id seen, and a line that arrives late for the first time is kept. Each micro-batch writes its cleaned records
+every fetch_id seen, and a line that arrives late for the first time is kept. Each micro-batch
+writes its cleaned records
 and its quarantined bodies into folders named by the batch id, overwriting them, so a
 batch that is replayed after a failure rewrites exactly the same files.
 """

@@ -110,13 +110,10 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir, size):
         assert math.isclose(a.opportunity_score, b.opportunity_score, rel_tol=1e-9)
 
 
-def test_json_field_text_keeps_json_spelling(spark):
-    from growthlens.functions.text import json_field_text
+def test_json_fields_keep_json_spelling(spark):
+    from growthlens.functions.json_text import numbers_as_text, parse
 
     body = '{"a": 80842802.0, "b": "1.0E7", "c": 12345678.5, "d": 4136, "e": 19.0, "f": 1e20}'
     df = spark.createDataFrame([(body,)], "v string")
-    parsed = F.try_parse_json("v")
-    cols = [json_field_text(parsed, k, F.from_json("v", f"{k} string")[k]).alias(k) for k in "abcdef"]
-    row = df.select(*cols).first()
-    assert (row.a, row.b, row.c, row.d, row.e) == ("80842802.0", "1.0E7", "12345678.5", "4136", "19.0")
-    assert row.f == "1.0E20"
+    row = df.select(parse(numbers_as_text(F.col("v")), "a string, b string, c string, d string, e string, f string").alias("r")).first().r
+    assert tuple(row) == ("80842802.0", "1.0E7", "12345678.5", "4136", "19.0", "1e20")
