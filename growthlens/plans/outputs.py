@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.operators import appstore as store
+from growthlens.operators import workbooks as wb
 from growthlens.operators.generation import GeneratorFactory, outline_writer
 from growthlens.plans import campaigns, catalog, documents, generation
 from growthlens.sources.sinks import write_json_records, write_partitioned_text, write_table, write_text_file
@@ -77,6 +78,30 @@ def merge_latest_fetches(
     return merged, seen.unionByName(new_lines.select("fetch_id"))
 
 
+def merge_current_versions(current: DataFrame, exports: DataFrame, sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Fold newly uploaded workbooks into the current-version table keyed by file_name.
+
+    `current` has the columns of `workbook_current_versions`; `exports` holds one narrow row
+    (file_name, file_id, exported_at, uploaded_at) per workbook file merged so far. Only names that
+    the new sheets bring are worked out again, so an older export that arrives late never replaces
+    a newer one, and merging in any slices, order or repetition gives the same table as one pass.
+    Returns the new current table and the new exports.
+    """
+    new = sheets.select(*exports.columns).distinct()
+    exports = exports.unionByName(new).distinct()
+    names = new.select("file_name").distinct()
+    refreshed = wb.current_exports(exports.join(names, "file_name", "left_semi")).select(*current.columns)
+    return current.join(names, "file_name", "left_anti").unionByName(refreshed), exports
+
+
+def save_workbooks(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Labelled cells of every workbook, its current version, and the files that have no data sheet."""
+    write_table(campaigns.campaign_workbook_ingest(spark, data_dir), f"{out_dir}/campaign_workbook_ingest")
+    write_table(campaigns.workbook_current_versions(spark, data_dir), f"{out_dir}/workbook_current_versions")
+    missing = wb.files_without_sheets(read_table(spark, data_dir, "workbook_sheets"))
+    write_json_records(missing, f"{out_dir}/files_without_sheets")
+
+
 def save_app_insights(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Generated app insights as one JSON record per app, NULLs written out."""
     write_json_records(generation.app_insights(spark, data_dir), f"{out_dir}/app_insights")
@@ -112,6 +137,7 @@ def fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SAVERS = {
     "campaign_metrics": save_campaign_metrics,
+    "workbooks": save_workbooks,
     "category_insights": save_category_insights,
     "play_listings": save_play_listings,
     "appstore": save_appstore,

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import tempfile
+import uuid
+from pathlib import Path
 
 from growthlens.operators.appstore import latest_per_app
-from growthlens.plans import outputs
+from growthlens.plans import campaigns, outputs
 from growthlens.sources.tables import read_table
 
 
@@ -24,6 +27,34 @@ def test_merge_latest_fetches_in_slices_equals_one_pass(spark, small_dir):
     assert sorted(merged.collect(), key=lambda r: r.app_id) == sorted(whole.collect(), key=lambda r: r.app_id)
 
 
+def test_merge_current_versions_in_slices_equals_one_pass(spark, small_dir):
+    sheets = read_table(spark, small_dir, "workbook_sheets")
+    whole = campaigns.workbook_current_versions(spark, small_dir)
+    parts = [sheets.where(f"pmod(hash(file_id), 3) = {i}") for i in (2, 0, 1)]
+    exports = sheets.select("file_name", "file_id", "exported_at", "uploaded_at").limit(0)
+    current = whole.limit(0)
+    for part in [*parts, parts[0]]:  # the first slice arrives twice
+        current, exports = (df.checkpoint() for df in outputs.merge_current_versions(current, exports, part))
+    assert sorted(current.collect()) == sorted(whole.collect())
+
+
+class _Moody:
+    """A text model made up for the test that never answers twice alike."""
+
+    def __call__(self, prompts):
+        return [(f"headlines: copy {uuid.uuid4()}", None) for _ in prompts]
+
+
+def test_report_and_block_file_hold_the_same_copy(spark, small_dir):
+    out = tempfile.mkdtemp(prefix="report-")
+    outputs.save_campaign_report(spark, small_dir, out, _Moody)
+    found = []
+    for folder in ("campaign_report", "category_creatives"):
+        text = "".join(p.read_text() for p in sorted(Path(out, folder).glob("part-*")))
+        found.append(re.findall(r"copy ([0-9a-f-]{36})", text))
+    assert len(found[0]) == 3 and sorted(found[0]) == sorted(found[1])
+
+
 def test_savers_write_json_with_nulls_and_reports(spark, small_dir):
     out = tempfile.mkdtemp(prefix="outputs-")
     outputs.save_category_insights(spark, small_dir, out)
