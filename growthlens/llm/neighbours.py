@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by shifted space-filling curves.
 
 Each of several Hilbert curves runs through a random, shifted projection of the vectors. Near
-vectors tend to lie near each other on some of the curves. Every curve is cut into windows that
-overlap by half, and a query is compared with all vectors of the window in whose middle it lies.
+vectors tend to lie near each other on some of the curves. Every curve is cut into cells with about the
+same number of vectors, and a query is compared with all vectors of the cells within its reach.
 """
 
 from __future__ import annotations
@@ -11,18 +11,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from growthlens.llm.tables import save
 
-CURVES = 16
+CURVES = (4, 8, 16)  # how many curves may be used; the calibration takes the cheapest number
 AXES, BITS = 8, 4
-SAMPLE = 20_000  # vectors that place the windows on the curves
-TRIALS = 128  # queries whose true neighbours set the width of the windows
-RECALL = 0.96  # share of those neighbours that the windows must reach
+SAMPLE = 20_000  # vectors that place the cells on the curves
+TRIALS = 128  # queries whose true neighbours set the reach
+RECALL = 0.96  # share of those neighbours that must be within reach
+GROUP = 20_000  # vectors, and queries, that are compared in one piece
 
 
 def hilbert(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -52,20 +53,23 @@ def hilbert(cells: np.ndarray, bits: int) -> np.ndarray:
 
 @dataclass
 class Curves:
-    """The curves, the sample's positions on them, and the width of a window as a share of the rows."""
+    """The curves, the sample's positions on them, and how far a query reaches, as a share of the rows."""
 
     longest: float
     projections: np.ndarray
     low: np.ndarray
     cell: np.ndarray
     sample: np.ndarray
-    width: float = 1.0
+    used: int = 1
+    reach: float = 1.0
+    cells: int = 1  # of each curve
+    parts: int = 1  # that the queries of a cell are dealt into
 
     @classmethod
     def fit(cls, vectors: np.ndarray) -> Curves:
         rng = np.random.default_rng(11)
         longest = float(np.linalg.norm(vectors, axis=1).max(initial=1e-30))
-        projections = np.stack([np.linalg.qr(rng.normal(size=(max(AXES, vectors.shape[1] + 1), AXES)))[0][: vectors.shape[1] + 1] for _ in range(CURVES)])
+        projections = np.stack([np.linalg.qr(rng.normal(size=(max(AXES, vectors.shape[1] + 1), AXES)))[0][: vectors.shape[1] + 1] for _ in range(max(CURVES))])
         own = cls(longest, projections, np.zeros(0), np.zeros(0), np.zeros(0))
         points = own._project(vectors, False)
         low, high = points.min(1, keepdims=True), points.max(1, keepdims=True)
@@ -102,7 +106,7 @@ def _matrix(column) -> np.ndarray:
 
 def scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     """Inner products, summed in the same order for every row so that equal vectors tie."""
-    return np.array([float(np.sum(v * query)) for v in vectors])
+    return (vectors * query).sum(axis=1)
 
 
 def _best(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -117,43 +121,50 @@ def _best(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) ->
             yield ids[near], scores(vectors[near], query)
 
 
-def _trial(queries, k: int):
+def _trial(shared, k: int):
+    """The best rows of each batch for the trial queries, and how far away they lie on each curve."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors = queries.value
+        curves, ids, vectors = shared.value
+        own = curves.places(vectors, ids, True)
         for batch in batches:
-            own, rows = _matrix(batch["vector"]), np.asarray(batch["vec_id"])
-            if len(rows):
-                at = {int(i): n for n, i in enumerate(rows)}
-                for query, (near, score) in zip(ids.tolist(), _best(vectors, own, rows, k + 1)):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([query] * len(near)), pa.array(near), pa.array(score), pa.array([own[at[int(i)]].tolist() for i in near])],
-                        ["query", "vec_id", "score", "vector"],
-                    )
+            rows = np.asarray(batch["vec_id"])
+            if not len(rows):
+                continue
+            matrix = _matrix(batch["vector"])
+            places, at = curves.places(matrix, rows, False), {int(i): n for n, i in enumerate(rows)}
+            for q, (near, score) in enumerate(_best(vectors, matrix, rows, k + 1)):
+                away = np.abs(places[:, [at[int(i)] for i in near]] - own[:, q : q + 1]).T
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(near), ids[q])), pa.array(near), pa.array(score), pa.array(away.tolist(), pa.list_(pa.float64()))],
+                    ["query", "vec_id", "score", "away"],
+                )
 
     return run
 
 
-def _spread(curves, query: bool):
-    """Rows for the windows that a vector is searched in (a query: one a curve, else up to two)."""
+def _spread(shared, query: bool):
+    """A row for each curve and cell that a vector is in, or that a query reaches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = curves.value
+        curves = shared.value
         for batch in batches:
-            if not len(batch):
+            ids = np.asarray(batch["vec_id"])
+            if not len(ids):
                 continue
-            place = own.places(_matrix(batch["vector"]), np.asarray(batch["vec_id"]), query) / own.width * 2
-            if query:
-                windows = [np.maximum(np.floor(place - 0.5), 0).astype(np.int64)]
-            else:
-                step = np.floor(place).astype(np.int64)
-                windows = [step, step - 1]
-            for window in windows:
-                for curve in range(CURVES):
-                    keep = np.flatnonzero(window[curve] >= 0)
-                    rows = batch.take(pa.array(keep))
-                    yield pa.RecordBatch.from_arrays(
-                        [*rows.columns, pa.array(np.full(len(keep), curve, np.int32)), pa.array(window[curve][keep])], ["vec_id", "vector", "curve", "window"]
-                    )
+            places = curves.places(_matrix(batch["vector"]), ids, query)[: curves.used]
+            reach = curves.reach if query else 0.0
+            low, high = (np.clip(np.floor((places + r) * curves.cells), 0, curves.cells - 1).astype(np.int64) for r in (-reach, reach))
+            part = ids % curves.parts
+            for curve in range(curves.used):
+                for step in range(int((high[curve] - low[curve]).max()) + 1):
+                    keep = np.flatnonzero(low[curve] + step <= high[curve])
+                    rows, cell = batch.take(pa.array(keep)), low[curve][keep] + step
+                    for p in [part[keep]] if query else range(curves.parts):
+                        yield pa.RecordBatch.from_arrays(
+                            [*rows.columns, pa.array(np.full(len(keep), curve, np.int32)), pa.array(cell), pa.array(np.broadcast_to(p, len(keep)).astype(np.int64))],
+                            ["vec_id", "vector", "curve", "cell", "part"],
+                        )
 
     return run
 
@@ -179,7 +190,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     k + 1 smallest ids among them can be in a result, so only these are kept as candidates.
     """
     spark = vectors.sparkSession
-    vector = F.transform("embedding", lambda x: x.cast("double"))
+    kind = "float" if vectors.schema["embedding"].dataType.elementType == FloatType() else "double"
+    vector = F.col("embedding").cast(f"array<{kind}>")
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     valid = vectors.select(F.col("vec_id").cast("long"), vector.alias("vector")).where(sound)
     usual = valid.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -197,12 +209,11 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     some = candidates.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
     curves = Curves.fit(_matrix(some["vector"]))
     trials = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIALS).toArrow()
-    if len(trials):
-        curves.width = _width(curves, candidates, trials, k)
+    _calibrate(curves, candidates, queries.count(), trials, k)
     shared = spark.sparkContext.broadcast(curves)
-    schema = "vec_id long, vector array<double>, curve int, window long"
-    left = queries.mapInArrow(_spread(shared, True), schema).groupBy("curve", "window")
-    right = candidates.mapInArrow(_spread(shared, False), schema).groupBy("curve", "window")
+    schema = f"vec_id long, vector array<{kind}>, curve int, cell long, part long"
+    left = queries.mapInArrow(_spread(shared, True), schema).groupBy("curve", "cell", "part")
+    right = candidates.mapInArrow(_spread(shared, False), schema).groupBy("curve", "cell", "part")
     found = left.cogroup(right).applyInArrow(_search(k), "query long, vec_id long, score double")
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     found = found.groupBy("query", "vec_id").agg(F.max("score").alias("score")).withColumn("_at", F.row_number().over(best)).where(F.col("_at") <= k + 1)
@@ -211,16 +222,20 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     return answers.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _width(curves: Curves, candidates: DataFrame, trials: pa.Table, k: int) -> float:
-    """The narrowest windows that reach RECALL of the trial queries' true neighbours."""
-    ids, vectors = trials["vec_id"].to_numpy(), _matrix(trials["vector"])
-    shared = candidates.sparkSession.sparkContext.broadcast((ids, vectors))
+def _calibrate(curves: Curves, candidates: DataFrame, queries: int, trials: pa.Table, k: int) -> None:
+    """Set the cheapest number of curves and the reach on them that find RECALL of the trial queries' true neighbours."""
+    if not len(trials):
+        return
+    shared = candidates.sparkSession.sparkContext.broadcast((curves, trials["vec_id"].to_numpy(), _matrix(trials["vector"])))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    true = candidates.mapInArrow(_trial(shared, k), "query long, vec_id long, score double, vector array<double>")
-    true = true.where("query != vec_id").withColumn("_at", F.row_number().over(best)).where(F.col("_at") <= k).select("query", "vec_id", "vector").toArrow()
-    if not len(true):
-        return 2.0
-    at = dict(zip(ids.tolist(), curves.places(vectors, ids, True).T))
-    own = np.array([at[q] for q in true["query"].to_pylist()]).T
-    away = np.abs(curves.places(_matrix(true["vector"]), true["vec_id"].to_numpy(), False) - own).min(0)
-    return float(4 * max(np.quantile(away, RECALL), 1e-9))
+    true = candidates.mapInArrow(_trial(shared, k), "query long, vec_id long, score double, away array<double>")
+    true = true.where("query != vec_id").withColumn("_at", F.row_number().over(best)).where(F.col("_at") <= k).select("away").toArrow()
+    if len(true):
+        away = _matrix(true["away"])
+        reach = {n: max(float(np.quantile(away[:, :n].min(1), RECALL)), 1e-9) for n in CURVES}
+        curves.used = min(CURVES, key=lambda n: n * min(1.0, 2 * reach[n]))
+        curves.reach = reach[curves.used]
+    # Cells of half a reach, or smaller where they would hold more than GROUP vectors.
+    rows = candidates.count()
+    curves.cells = int(np.ceil(max(min(2 / curves.reach, rows / k), rows / GROUP)))
+    curves.parts = int(np.ceil(queries * min(1.0, 2 * curves.reach + 1 / curves.cells) / GROUP))
