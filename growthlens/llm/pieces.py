@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -34,10 +35,19 @@ def cuts_before_spaces(data: np.ndarray, begins: np.ndarray, after_space: bool)
     return starts, first
 
 
+def flattened(ids: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All ids one after the other, and how many each text has."""
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum())), sizes
+
+
 class SpanEncoder:
-    """Looks up the ids of spans and asks `encode` for those not seen before."""
+    """Looks up the ids of spans and asks `encode` for those not seen before.
+
+    encode: from texts to all their ids and the number of ids of each.
+    """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.encode = encode
         self._clear()
 
@@ -62,7 +72,7 @@ class SpanEncoder:
             texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[fresh].tolist(), ends[fresh].tolist())]
             if leading is not None:
                 texts = [" " + t if front else t for t, front in zip(texts, leading[fresh].tolist())]
-            self._add(distinct[~known], self.encode(texts))
+            self._add(distinct[~known], *self.encode(texts))
             place, _ = self._find(distinct)
         return self.entry[place][back]
 
@@ -72,15 +82,12 @@ class SpanEncoder:
         place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return place, self.keys[place] == keys
 
-    def _add(self, keys: np.ndarray, ids: Sequence[Sequence[int]]) -> None:
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for one in ids for i in one), np.int32, int(sizes.sum()))
+    def _add(self, keys: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
         entry = np.arange(len(keys)) + len(self.starts) - 1
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, flat])
-        keys, entry = np.concatenate([self.keys, keys]), np.concatenate([self.entry, entry])
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.entry = keys[order], entry[order]
+        self.ids = np.concatenate([self.ids, ids])
+        place = np.searchsorted(self.keys, keys)
+        self.keys, self.entry = np.insert(self.keys, place, keys), np.insert(self.entry, place, entry)
 
     def sizes(self, entries: np.ndarray) -> np.ndarray:
         return self.starts[entries + 1] - self.starts[entries]

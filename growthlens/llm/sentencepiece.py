@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.llm.pieces import SpanEncoder, cuts_before_spaces
+from growthlens.llm.pieces import SpanEncoder, cuts_before_spaces, flattened
 from growthlens.llm.words import slices
 
 SPACE = "▁"
@@ -42,7 +42,7 @@ class PieceCodec:
         self.raw = [b"" if special[i] else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         for b in range(256):
             self.raw[self.bytes_from + b] = bytes([b])
-        self.spans = SpanEncoder(lambda texts: [list(self.stream([t.replace(" ", SPACE)])) for t in texts])
+        self.spans = SpanEncoder(lambda texts: flattened([list(self.stream([t.replace(" ", SPACE)])) for t in texts]))
         self._fits: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.llm.pieces import SpanEncoder, totals
+from growthlens.llm.pieces import SpanEncoder, flattened, totals
 from growthlens.llm.tables import KeyFilter, save
 from growthlens.llm.words import slices, split
 
@@ -36,7 +36,7 @@ def word_encoder(version: int, model: str) -> SpanEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         _ENCODERS[version] = SpanEncoder(
-            lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            lambda texts: flattened([e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
         )
     return _ENCODERS[version]
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from growthlens.llm.huffman import Code, code_lengths
-from growthlens.llm.pieces import SpanEncoder, cuts_before_spaces
+from growthlens.llm.pieces import SpanEncoder, cuts_before_spaces, flattened
 from growthlens.llm.tables import save
 from growthlens.llm.words import slices
 
@@ -28,6 +28,43 @@ _BLOCKS = "first_doc long, docs binary, sizes binary, n_tokens long, stream bina
 _ENCODERS: dict[int, SpanEncoder] = {}
 
 
+def _joint(tokenizer):
+    """Encodes many spans as one text; the bytes behind each token show where a span ends.
+
+    Only spans that begin with a space and a letter or digit are joined, since a byte-level
+    tokenizer always cuts there. If some token reaches over a span's end, each is encoded alone.
+    """
+    added = {i: len(token.content.encode()) for i, token in tokenizer.get_added_tokens_decoder().items()}
+    width = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int64)
+    for token, i in tokenizer.get_vocab().items():
+        width[i] = added.get(i, len(token))  # a character of the vocabulary stands for a byte
+
+    def alone(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return flattened([e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def together(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if not texts:
+            return alone(texts)
+        ids = np.array(tokenizer.encode_batch_fast(["".join(texts)], add_special_tokens=False)[0].ids, np.int32)
+        ends, reached = np.cumsum([len(t.encode()) for t in texts]), np.cumsum(width[ids])
+        last = np.searchsorted(reached, ends)
+        if reached[-1] != ends[-1] or (reached[last] != ends).any():
+            return alone(texts)
+        return ids, np.diff(last, prepend=-1)
+
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        joins = np.array([t[:1] == " " and t[1:2].isalnum() for t in texts])
+        order = np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)])
+        cut = int(joins.sum())
+        parts = together([texts[i] for i in order[:cut]]), alone([texts[i] for i in order[cut:]])
+        ids, sizes = (np.concatenate(p) for p in zip(*parts))
+        place = np.argsort(order)
+        starts, sizes = (np.cumsum(sizes) - sizes)[place], sizes[place]
+        return ids[np.arange(len(ids)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)], sizes
+
+    return encode
+
+
 def _encoder(model: str) -> SpanEncoder:
     key = hash(model)
     if key not in _ENCODERS:
@@ -37,7 +74,7 @@ def _encoder(model: str) -> SpanEncoder:
         tokenizer = Tokenizer.from_str(model)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        _ENCODERS[key] = SpanEncoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        _ENCODERS[key] = SpanEncoder(_joint(tokenizer))
     return _ENCODERS[key]
 
 
