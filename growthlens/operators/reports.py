@@ -6,7 +6,7 @@ counts they quote come from distributed aggregations evaluated as scalar subquer
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.formatting import fixed, money, plain_decimal, thousands, truncated_percent
@@ -25,15 +25,10 @@ def _lines(items: str | Column, render) -> Column:
     return F.array_join(F.transform(arr, render), "\n")
 
 
-def category_report_row(counts: DataFrame, top: DataFrame) -> DataFrame:
-    """Total catalog rows, the ranked top categories and their Markdown rendering, in one row.
-
-    `counts` holds rows per category, the NULL category included, so its sum is the total.
-    """
-    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint")).scalar()
-    ranked = _ordered(top, ["rank", "Category", "count"])
+def _category_report(total: Column, items: Column) -> list[Column]:
+    """The report's columns from the total of rows and the ranked categories (rank, Category, count)."""
     table = _lines(
-        "items",
+        items,
         lambda x: F.concat(
             F.lit("| "), x["rank"].cast("string"), F.lit(" | "), F.coalesce(x["Category"], F.lit("")),
             F.lit(" | "), x["count"].cast("string"), F.lit(" |"),
@@ -41,19 +36,33 @@ def category_report_row(counts: DataFrame, top: DataFrame) -> DataFrame:
     )
     report = F.concat(
         F.lit(CATALOG_TITLE + "\n\nTotal apps: "),
-        F.col("total_apps").cast("string"),
+        total.cast("string"),
         F.lit("\n\n## Top categories\n\n| Rank | Category | Apps |\n|---:|---|---:|\n"),
         table,
         F.lit("\n"),
     )
-    return (
-        ranked.select(
-            total.alias("total_apps"),
-            F.transform("items", lambda x: F.struct(x["Category"].alias("Category"), x["count"].alias("count"))).alias("top"),
-            "items",
-        )
-        .select("total_apps", "top", report.alias("report"))
-    )
+    top = F.transform(items, lambda x: F.struct(x["Category"].alias("Category"), x["count"].alias("count")))
+    return [total.alias("total_apps"), top.alias("top"), report.alias("report")]
+
+
+def category_report_row(counts: DataFrame, top: DataFrame) -> DataFrame:
+    """Total catalog rows, the ranked top categories and their Markdown rendering, in one row.
+
+    `counts` holds rows per category, the NULL category included, so its sum is the total.
+    """
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint")).scalar()
+    ranked = _ordered(top, ["rank", "Category", "count"]).select(total.alias("total"), "items")
+    return ranked.select(*_category_report(F.col("total"), F.col("items")))
+
+
+def category_report_rows(counts: DataFrame, by: str, k: int) -> DataFrame:
+    """One such report for every value of `by`, from its rows per category; k categories each."""
+    named = F.col("Category").isNotNull()
+    order = Window.partitionBy(by).orderBy(named.desc(), F.col("count").desc(), F.col("Category").asc())
+    listed = F.when(named & (F.col("rank") <= k), F.struct("rank", "Category", "count"))
+    groups = counts.withColumn("rank", F.row_number().over(order)).groupBy(by)
+    reports = groups.agg(F.sum("count").alias("total"), F.sort_array(F.collect_list(listed)).alias("items"))
+    return reports.select(by, *_category_report(F.col("total"), F.col("items")))
 
 
 def campaign_report_row(

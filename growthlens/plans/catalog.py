@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from growthlens.functions.json_text import parse
 from growthlens.operators import appstore as store
 from growthlens.operators import catalog as cat
+from growthlens.operators import fetch_history
 from growthlens.operators import listings as play
 from growthlens.operators.prompts import app_prompt
-from growthlens.operators.reports import category_report_row
+from growthlens.operators.reports import category_report_row, category_report_rows
 from growthlens.plans.sql_fragments import compact_sql, num_sql, trim_sql, trunc_sql
 from growthlens.session import shared_root
 from growthlens.sources.tables import read_table
@@ -79,6 +80,16 @@ def appstore_latest_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.latest_per_app(_fetches(spark, data_dir))
 
 
+def appstore_fetch_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, retry outcomes and time to the first success of every App Store app."""
+    return fetch_history.retry_outcomes(_fetches(spark, data_dir))
+
+
+def appstore_listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each App Store app changed its name, category or price, per storefront."""
+    return fetch_history.listing_history(_fetches(spark, data_dir))
+
+
 def catalog_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stores in the catalog schema, with each listing's description kept for prompts."""
     light = play.light_clean(_listings(spark, data_dir), keep=("description",))
@@ -135,6 +146,12 @@ def category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_report_row(counts, cat.top_categories(counts.where(F.col("Category").isNotNull())))
 
 
+def category_report_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog report of each store on its own."""
+    counts = unified_catalog(spark, data_dir).groupBy("source", "Category").agg(F.count(F.lit(1)).alias("count"))
+    return category_report_rows(counts, "source", cat.TOP_CATEGORIES)
+
+
 def _top_apps_with_description(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top apps, ranked on narrow rows, with descriptions fetched for the winners only.
 
@@ -258,6 +275,33 @@ SELECT c.app_id, c.fetch_id, c.requested_at, json_extract_string(body, '$.name')
   {_LATEST_PRICE} AS Price, CASE WHEN {_LATEST_PRICE} > 0 THEN 'Paid' ELSE 'Free' END AS Type, n.fetches
 FROM cand c JOIN counts n ON n.app_id = c.app_id WHERE c.rn = 1"""
 
+APPSTORE_FETCH_RETRIES_SQL = """WITH lines AS (SELECT DISTINCT ON (fetch_id) * FROM appstore_fetches),
+retried AS (
+  SELECT app_id, list(row(status, retries) ORDER BY status) AS retry_statuses
+  FROM (SELECT app_id, status, count(*) AS retries FROM lines WHERE attempt > 1 GROUP BY ALL) GROUP BY app_id),
+apps AS (
+  SELECT app_id, count(*) AS attempts, min(received_at) FILTER (status = 200) AS first_success_at,
+    min(requested_at) AS first_request_at
+  FROM lines GROUP BY app_id)
+SELECT app_id, attempts, coalesce(retry_statuses, []) AS retry_statuses, first_success_at,
+  (epoch_us(first_success_at) - epoch_us(first_request_at)) / 1e6 AS seconds_to_success
+FROM apps LEFT JOIN retried USING (app_id)"""
+
+APPSTORE_LISTING_HISTORY_SQL = f"""WITH answers AS (
+  SELECT DISTINCT ON (fetch_id) app_id, lower({trim_sql('country')}) AS country, fetch_id, requested_at,
+    json_extract_string(body, '$.name') AS App, json_extract_string(body, '$.category') AS Category,
+    {_LATEST_PRICE} AS Price
+  FROM appstore_fetches WHERE status = 200 AND json_valid(body) AND {_HEAD} = '{{'),
+marked AS (
+  SELECT *, (App, Category, Price) IS DISTINCT FROM lag((App, Category, Price)) OVER w AS starts
+  FROM answers WHERE App IS NOT NULL WINDOW w AS (PARTITION BY app_id, country ORDER BY requested_at, fetch_id)),
+numbered AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY app_id, country ORDER BY requested_at, fetch_id) AS run FROM marked),
+sized AS (SELECT *, count(*) OVER (PARTITION BY app_id, country, run) AS fetches FROM numbered)
+SELECT app_id, country, fetch_id, App, Category, Price, requested_at AS valid_from,
+  lead(requested_at) OVER (PARTITION BY app_id, country ORDER BY requested_at, fetch_id) AS valid_to, fetches
+FROM sized WHERE starts"""
+
 _PLAIN_REVIEWS = (
     "CASE WHEN Reviews = floor(Reviews) AND abs(Reviews) < 1e18 "
     "THEN CAST(CAST(Reviews AS HUGEINT) AS VARCHAR) || '.0' ELSE CAST(Reviews AS VARCHAR) END"

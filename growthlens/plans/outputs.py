@@ -108,8 +108,10 @@ def save_app_insights(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 
 def save_category_report(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """The catalog report as a Markdown file."""
+    """The catalog report as a Markdown file, and one more for each store."""
     write_text_file(catalog.category_report(spark, data_dir), "report", f"{out_dir}/category_report")
+    by_store = catalog.category_report_by_store(spark, data_dir).coalesce(1)
+    write_partitioned_text(by_store, "source", "report", f"{out_dir}/category_report_by_store")
 
 
 def save_campaign_report(
