@@ -66,45 +66,49 @@ class PieceCodec:
 
     def stream(self, chunks: Iterable[str]) -> Iterator[int]:
         """Ids of a text given in chunks of any size, with white space already marked."""
-        tails, fits = self.tails, self._fits
-        window, starts, before, due = "", [0], "", 2 * self.longest  # starts[i]: where the piece that ends at i starts
+        tails, fits = self.tails.get, self._fits.get
+        window, last, due = "", [""], 2 * self.longest  # last[i]: the piece that ends at i
         for chunk in chunks:
             window += chunk
-            for end in range(len(starts), len(window) + 1):
-                for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
-                    piece = window[start:end]
-                    whole = tails.get(piece)
-                    if whole is None and end - start > 1:
-                        break
-                    if whole or end - start == 1:
-                        left = window[starts[start] : start] if start else before
-                        if fits[left, piece] if (left, piece) in fits else self.fits(left, piece):
-                            starts.append(start)
+            for end in range(len(last), len(window) + 1):
+                start = end - 1
+                piece = window[start]
+                whole = True  # a single character always stands for itself or for its bytes
+                while start >= 0:
+                    if whole:
+                        left = last[start]
+                        known = fits((left, piece))
+                        if known or known is None and self.fits(left, piece):
+                            last.append(piece)
                             break
+                    start -= 1
+                    piece = window[start:end]
+                    whole = tails(piece)
+                else:
+                    raise ValueError(f"no piece of the model can end at {window[:end][-20:]!r}")
             if len(window) >= due:
-                cut = self._meeting(starts)
-                pieces = self._path(window, starts, cut)
-                yield from self._ids_of(pieces)
+                cut = self._meeting(last)
                 if cut:
-                    before, window, starts = pieces[-1], window[cut:], [0] + [s - cut for s in starts[cut + 1 :]]
+                    yield from self._ids_of(self._path(last, cut))
+                    window, last = window[cut:], last[cut:]
                 due = max(2 * self.longest, 2 * len(window))
-        yield from self._ids_of(self._path(window, starts, len(window)))
+        yield from self._ids_of(self._path(last, len(window)))
 
-    def _meeting(self, starts: list[int]) -> int:
+    def _meeting(self, last: list[str]) -> int:
         """The last boundary on the paths from every position where a later piece can start."""
-        alive = set(range(max(0, len(starts) - self.longest), len(starts)))
+        alive = set(range(max(0, len(last) - self.longest), len(last)))
         while len(alive) > 1:
-            last = max(alive)
-            alive.remove(last)
-            alive.add(starts[last])
+            end = max(alive)
+            alive.remove(end)
+            alive.add(end - len(last[end]))
         return alive.pop()
 
     @staticmethod
-    def _path(window: str, starts: list[int], end: int) -> list[str]:
+    def _path(last: list[str], end: int) -> list[str]:
         pieces = []
         while end:
-            pieces.append(window[starts[end] : end])
-            end = starts[end]
+            pieces.append(last[end])
+            end -= len(last[end])
         return pieces[::-1]
 
     def _ids_of(self, pieces: list[str]) -> Iterator[int]:
