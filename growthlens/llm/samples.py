@@ -15,6 +15,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_lab
     """
     one = labels.where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.min(label).alias(label))
     spread = F.xxhash64("doc_id")
+    # Hashes are spread evenly, so a label's first rows are found below a known hash. Ranking only
+    # those keeps its task small however many rows have the label.
+    sizes = one.groupBy(label).agg(F.count("*").alias("_size"))
+    enough = per_label + 8 * per_label**0.5 + 64
+    early = one.join(sizes, label).where((spread / 2.0**64 + 0.5) * F.col("_size") <= enough)
     rank = F.row_number().over(Window.partitionBy(label).orderBy(spread, "doc_id"))
-    chosen = one.withColumn("_rank", rank).where(F.col("_rank") <= per_label).orderBy("_rank", spread).limit(most)
+    chosen = early.withColumn("_rank", rank).where(F.col("_rank") <= per_label).orderBy("_rank", spread).limit(most)
     return documents.join(F.broadcast(chosen.select("doc_id", label)), "doc_id")

@@ -11,8 +11,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from growthlens.llm import decontamination, huffman, jaccard_join, language, neighbours, passages, quality, sharding, token_counts, token_files
+from growthlens.llm.samples import labelled_sample
 from growthlens.llm.sentencepiece import codec, encode_pieces
 
 RNG = random.Random(4)
@@ -183,3 +185,13 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
     ]
     assert all(r.count() == 0 for r in results)
     assert not len(list(codec(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()).encode(pa.array([], pa.string()))))
+
+
+def test_samples_take_the_first_hashes_of_each_label(spark):
+    rows = spark.range(6000).selectExpr("id AS doc_id", "CASE WHEN id % 100 = 0 THEN 'rare' WHEN id % 7 > 0 THEN 'often' END AS label")
+    got = {(r.doc_id, r.label) for r in labelled_sample(rows.select("doc_id"), rows, "label", 200, 1000).collect()}
+    want = set()
+    for label in ("rare", "often"):
+        hashed = rows.where(F.col("label") == label).select(F.xxhash64("doc_id").alias("h"), "doc_id").collect()
+        want |= {(r.doc_id, label) for r in sorted(hashed)[:200]}
+    assert got == want
