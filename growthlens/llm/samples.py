@@ -17,9 +17,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_lab
     spread = F.xxhash64("doc_id")
     # Hashes are spread evenly, so a label's first rows are found below a known hash. Ranking only
     # those keeps its task small however many rows have the label.
-    sizes = one.groupBy(label).agg(F.count("*").alias("_size"))
+    # The largest labels, at most `most` of them, are enough to send to all tasks.
     enough = per_label + 8 * per_label**0.5 + 64
-    early = one.join(sizes, label).where((spread / 2.0**64 + 0.5) * F.col("_size") <= enough)
+    sizes = one.groupBy(label).agg(F.count("*").alias("_size")).where(F.col("_size") > enough)
+    large = F.broadcast(sizes.orderBy(F.desc("_size"), label).limit(most))
+    early = one.join(large, label, "left").where((spread / 2.0**64 + 0.5) * F.coalesce("_size", F.lit(0)) <= enough)
     rank = F.row_number().over(Window.partitionBy(label).orderBy(spread, "doc_id"))
     chosen = early.withColumn("_rank", rank).where(F.col("_rank") <= per_label).orderBy("_rank", spread).limit(most)
     return documents.join(F.broadcast(chosen.select("doc_id", label)), "doc_id")
