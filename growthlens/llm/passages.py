@@ -92,7 +92,10 @@ def _anchors(at: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def chains(at: np.ndarray, source: np.ndarray) -> Iterator[tuple[list[int], list[int], list[int]]]:
-    """The best chains of matches between two documents, no two of them over the same words."""
+    """The best chains of matches between two documents, no two of them with the same matched words.
+
+    The words between the matches of a chain stay free: a passage that moved can stand there.
+    """
     at, source, size = (x.tolist() for x in _anchors(at, source))
     n = len(at)
     rank = {s: i + 1 for i, s in enumerate(sorted(set(source)))}
@@ -111,7 +114,7 @@ def chains(at: np.ndarray, source: np.ndarray) -> Iterator[tuple[list[int], list
             tree[k] = max(tree[k], entry)
             k += k & -k
     used = [False] * n
-    taken: list[tuple[int, int]] = []
+    taken = bytearray(max(map(int.__add__, at, size)))  # 1 for each word in a match of a better chain
     for i in sorted(range(n), key=lambda i: -score[i]):
         if score[i] < LEAST_SCORE:
             break
@@ -120,9 +123,11 @@ def chains(at: np.ndarray, source: np.ndarray) -> Iterator[tuple[list[int], list
             used[i] = True
             chain.append(i)
             i = before[i]
-        chain.reverse()
-        if chain and not any(a < at[chain[-1]] + size[chain[-1]] and at[chain[0]] < b for a, b in taken):
-            taken.append((at[chain[0]], at[chain[-1]] + size[chain[-1]]))
+        # Neighbouring passages can share a few words, so only matches with half their words taken go.
+        chain = [i for i in reversed(chain) if 2 * taken.count(1, at[i], at[i] + size[i]) < size[i]]
+        for i in chain:
+            taken[at[i] : at[i] + size[i]] = b"\1" * size[i]
+        if chain:
             yield [at[i] for i in chain], [source[i] for i in chain], [size[i] for i in chain]
 
 
@@ -226,7 +231,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     A passage of doc_id repeats one of source_doc_id, a smaller id, in at least LEAST_WORDS equal
     words and at least four fifths of its words (A-Z lower-cased). The first document with a passage
     is not reported for it. Passages of one document may overlap if they repeat different
-    documents. Null and short texts have none. doc_id must be unique and not null; other columns
+    documents or places. Null and short texts have none. doc_id must be unique and not null; other columns
     are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")

@@ -141,6 +141,15 @@ def test_passages_are_cut_from_all_but_the_first_document(spark):
     assert all(cut[i] == docs[i] for i in (0, 3, 4, 5, 6))
 
 
+def test_passages_in_another_order_are_all_found(spark):
+    x, y, z = prose(100, 200), prose(100, 201), prose(60, 202)
+    z_changed = z[:30] + ["new"] + z[31:]
+    docs = [" ".join(p) for p in (x + y + z, x + z + y, x + z_changed + y)]
+    found = passages.repeated_passages(table(spark, docs)).where("source_doc_id = 0").collect()
+    got = {(r["doc_id"], r["start_word"], r["end_word"], r["source_word"]) for r in found}
+    assert got == {(i, *span) for i in (1, 2) for span in ((0, 100, 0), (100, 160, 200), (160, 260, 100))}
+
+
 def test_neighbours_equal_brute_force_on_few_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = [v.tolist() for v in rng.normal(size=(300, 8))] + [[1.0] * 8] * 40
