@@ -5,11 +5,16 @@ in a row have in common. Every seed is matched with one place only, in the first
 it, so a passage in a million documents gives a million matches. Matches of a document with one
 earlier document are chained: places must rise in both, and gaps cost. Chains are then aligned
 word by word and extended at both ends, which tolerates changed, lost and added words.
+
+The first document with a seed may hold too little of a passage to count. So runs of LEAST_WORDS
+words whose seeds are all shared, and that no passage found so far repeats word for word, are then
+matched as a whole with the first document that has them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +23,7 @@ from pyspark.sql import functions as F
 
 from growthlens.llm.decontamination import longest_match
 from growthlens.llm.tables import KeyFilter, arrow_rows, save
-from growthlens.llm.words import mix, ngrams, words_of
+from growthlens.llm.words import mix, ngrams, run_hashes, words_of
 
 SEED_WORDS = 6
 SEED_STEP = 8
@@ -29,7 +34,9 @@ LEAST_SCORE = 1.0
 
 _SEEDS = "seed long, doc_id long, place int, first boolean"
 _CHAINS = "doc_id long, source_doc_id long, at array<int>, source_at array<int>, size array<int>"
-_SPANS = "doc_id long, start_word int, end_word int, source_doc_id long, source_word int, matched int"
+_WORDS = "doc_id long, words array<int>, common array<int>"
+_RUNS = "run long, doc_id long, place int"
+_SPANS = "doc_id long, start_word int, end_word int, source_doc_id long, source_word int, matched int, same array<int>"
 
 
 def _schema(ddl: str) -> pa.Schema:
@@ -37,14 +44,21 @@ def _schema(ddl: str) -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in ddl.split(", "))])
 
 
-def chosen(keys: np.ndarray) -> np.ndarray:
-    """Marks the least key of every SEED_STEP neighbours."""
-    n = len(keys) - SEED_STEP + 1
-    if n < 1:
-        return np.ones(len(keys), bool)
+def least_keys(keys: np.ndarray) -> np.ndarray:
+    """The least key of every SEED_STEP neighbours."""
+    n = max(0, len(keys) - SEED_STEP + 1)
     least = keys[:n].copy()
     for i in range(1, SEED_STEP):
         np.minimum(least, keys[i : i + n], out=least)
+    return least
+
+
+def chosen(keys: np.ndarray) -> np.ndarray:
+    """Marks the least key of every SEED_STEP neighbours."""
+    least = least_keys(keys)
+    n = len(least)
+    if not n:
+        return np.ones(len(keys), bool)
     most = np.zeros(len(keys), keys.dtype)
     for i in range(SEED_STEP):
         np.maximum(most[i : i + n], least, out=most[i : i + n])
@@ -131,7 +145,25 @@ def chains(at: np.ndarray, source: np.ndarray) -> Iterator[tuple[list[int], list
             yield [at[i] for i in chain], [source[i] for i in chain], [size[i] for i in chain]
 
 
-def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def covering(at: np.ndarray, source: np.ndarray) -> Iterator[tuple[list[int], list[int], list[int]]]:
+    """Matches of whole runs, by diagonal: as few as cover every word that is in one of them."""
+    order = np.lexsort((at, source - at))
+    at, shift = at[order], (source - at)[order]
+    head = np.flatnonzero(np.append(True, (np.diff(shift) != 0) | (np.diff(at) > 1)))
+    last = np.append(head[1:], len(at)) - 1
+    kept: dict[int, list[tuple[int, int]]] = {}
+    end, best = -1, None
+    for begin, stop, by in [*sorted(zip(at[head].tolist(), (at[last] + LEAST_WORDS).tolist(), shift[head].tolist())), (np.inf, 0, 0)]:
+        if best and begin > end:
+            kept.setdefault(best[2], []).append(best[:2])
+            end, best = best[1], None
+        if stop > max(end, best[1] if best else -1):
+            best = (begin, stop, by)
+    for by, matches in kept.items():
+        yield [a for a, _ in matches], [a + by for a, _ in matches], [b - a for a, b in matches]
+
+
+def _chain(batches: Iterator[pa.RecordBatch], link=chains) -> Iterator[pa.RecordBatch]:
     """Chains of every two documents; their matches stand together, possibly over several batches."""
     rest = np.zeros((4, 0), np.int64)
 
@@ -139,7 +171,7 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cuts = np.flatnonzero(np.diff(rows[0]) | np.diff(rows[1])) + 1
         found = []
         for a, b in zip([0, *cuts], [*cuts, rows.shape[1]]):
-            found += [(int(rows[0, a]), int(rows[1, a]), *c) for c in chains(rows[2, a:b], rows[3, a:b])]
+            found += [(int(rows[0, a]), int(rows[1, a]), *c) for c in link(rows[2, a:b], rows[3, a:b])]
         columns = zip(*found) if found else [[]] * 5
         return arrow_rows(_schema(_CHAINS), **dict(zip(_schema(_CHAINS).names, columns)))
 
@@ -155,8 +187,23 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield solve(rest)
 
 
-def _words(wanted: KeyFilter):
-    """The word hashes of the wanted documents, 32 bits each."""
+def _common(keys: np.ndarray, first: np.ndarray, counts: np.ndarray, shared: KeyFilter) -> pa.ListArray:
+    """Where runs of LEAST_WORDS words begin that have only shared seeds: start, end, start, end ... by document."""
+    other = np.concatenate([[0], np.cumsum(~shared.may_have(least_keys(keys)))])
+    # Only seeds that the run's own words choose: others depend on what stands around it.
+    size = LEAST_WORDS - SEED_WORDS - SEED_STEP + 2
+    begins = np.zeros(len(keys), bool)
+    n = max(0, len(other) - size)
+    begins[:n] = other[size:] == other[:n]
+    left = np.repeat(first[:-1] + counts, np.diff(first)) - np.arange(len(keys))
+    edges = np.flatnonzero(np.diff(begins & (left >= LEAST_WORDS), prepend=False, append=False))
+    owner = np.repeat(np.searchsorted(first, edges[::2], "right") - 1, 2)
+    offsets = np.searchsorted(owner, np.arange(len(first)))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(edges - first[owner], pa.int32()))
+
+
+def _words(wanted: KeyFilter, shared: KeyFilter):
+    """The word hashes of the wanted documents, 32 bits each, and where they may repeat whole runs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,11 +211,29 @@ def _words(wanted: KeyFilter):
             keep = np.flatnonzero(wanted.may_have(ids))
             for row, words in words_of(batch["text"].take(pa.array(keep))):
                 lists = pa.ListArray.from_arrays(pa.array(words.first, pa.int32()), pa.array(words.hashes.astype(np.uint32).view(np.int32)))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[keep[row : row + len(lists)]]), lists], ["doc_id", "words"])
+                common = _common(*ngrams(words, SEED_WORDS), words.counts, shared)
+                yield arrow_rows(_schema(_WORDS), doc_id=ids[keep[row : row + len(lists)]], words=lists, common=common)
 
     return run
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs that begin in `common` but not in `same`."""
+    for batch in batches:
+        for r, doc in enumerate(batch["doc_id"].to_pylist()):
+            words, common = (np.asarray(batch[c][r].values) for c in ("words", "common"))
+            same = batch["same"][r].as_py() or []
+            begins = np.zeros(len(words), bool)
+            for a, b in zip(common[::2], common[1::2]):
+                begins[a:b] = True
+            for a, b in zip(same[::2], same[1::2]):
+                begins[a:b] = False
+            at = np.flatnonzero(begins)
+            if len(at):
+                run = run_hashes(words.view(np.uint32), at, LEAST_WORDS)
+                yield arrow_rows(_schema(_RUNS), run=run, doc_id=np.full(len(at), doc), place=at.astype(np.int32))
+
+
 def aligned(own: np.ndarray, source: np.ndarray, at: np.ndarray, source_at: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Which of the words `own` equal their counterpart in `source`, along a chain of matches.
 
@@ -212,6 +277,8 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at, source_at, size, own, source = (np.asarray(c[r].values) for c in lists)
             at, source_at = at - low, source_at - source_low
             equal = aligned(own, source, at, source_at, size)
+            edges = np.flatnonzero(np.diff(equal, prepend=False, append=False)).reshape(-1, 2)
+            whole = edges[edges[:, 1] - edges[:, 0] >= LEAST_WORDS]
             todo = [(0, len(equal))]
             while todo:
                 a, b = todo.pop()
@@ -219,17 +286,43 @@ def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if match and match[2] >= LEAST_WORDS:
                     begin, end = a + match[0], a + match[1]
                     near = int(np.abs(at - begin).argmin())
-                    found.append((doc, low + begin, low + end, other, max(0, source_low + begin + int(source_at[near] - at[near])), match[2]))
+                    same = low + whole[(whole[:, 0] >= begin) & (whole[:, 1] <= end)] + [0, 1 - LEAST_WORDS]
+                    source_word = max(0, source_low + begin + int(source_at[near] - at[near]))
+                    found.append((doc, low + begin, low + end, other, source_word, match[2], same.ravel()))
                     todo += [(a, begin), (end, b)]
-        columns = zip(*found) if found else [[]] * 6
+        columns = zip(*found) if found else [[]] * 7
         yield arrow_rows(_schema(_SPANS), **dict(zip(_schema(_SPANS).names, columns)))
 
 
+def _linked(matches: DataFrame, link, name: str) -> DataFrame:
+    """Chains of the matches (doc_id, source_doc_id, place, source_place)."""
+    matches = matches.select("doc_id", "source_doc_id", "place", "source_place").repartition("doc_id")
+    return save(matches.sortWithinPartitions("doc_id", "source_doc_id", "place").mapInArrow(partial(_chain, link=link), _CHAINS), name)
+
+
+def _compared(found: DataFrame, words: DataFrame) -> DataFrame:
+    """The passages along chains."""
+
+    def stretch(places: str, low: str) -> Column:
+        """The words that a chain covers, and REACH more at each end."""
+        size = F.element_at(places, -1) + F.element_at("size", -1) + REACH - F.col(low)
+        return F.slice("words", F.col(low) + 1, size)
+
+    words = words.select("doc_id", "words")
+    found = found.withColumn("low", F.greatest(F.element_at("at", 1) - REACH, F.lit(0)))
+    found = found.withColumn("source_low", F.greatest(F.element_at("source_at", 1) - REACH, F.lit(0)))
+    found = found.join(words.withColumnRenamed("doc_id", "source_doc_id"), "source_doc_id").withColumn("source", stretch("source_at", "source_low")).drop("words")
+    found = found.join(words, "doc_id").withColumn("own", stretch("at", "low")).drop("words")
+    return found.mapInArrow(_align, _SPANS)
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """(doc_id, start_word, end_word, source_doc_id, source_word, matched) for each repeated passage.
 
     A passage of doc_id repeats one of source_doc_id, a smaller id, in at least LEAST_WORDS equal
-    words and at least four fifths of its words (A-Z lower-cased). The first document with a passage
+    words and at least four fifths of its words (A-Z lower-cased). Every run of LEAST_WORDS words that
+    an earlier document has lies in reported passages. A changed passage without such a run is missed
+    if still earlier documents have each of its seeds, but too little of the passage. The first document with a passage
     is not reported for it. Passages of one document may overlap if they repeat different
     documents or places. Null and short texts have none. doc_id must be unique and not null; other columns
     are ignored.
@@ -237,26 +330,22 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     spread = texts.mapInArrow(_seeds(None), _SEEDS).groupBy("seed").agg(F.min("doc_id").alias("source_doc_id"), F.max("doc_id").alias("last"))
     owners = save(spread.where("source_doc_id != last").select("seed", "source_doc_id"), "shared_seeds")
-    seeds = save(texts.mapInArrow(_seeds(KeyFilter(owners, "seed")), _SEEDS), "seeds")
+    shared = KeyFilter(owners, "seed")
+    seeds = save(texts.mapInArrow(_seeds(shared), _SEEDS), "seeds")
     sources = seeds.where("first").join(owners, "seed").where("doc_id = source_doc_id")
     sources = sources.select("seed", "source_doc_id", F.col("place").alias("source_place"))
-    matches = seeds.join(sources, "seed").where("doc_id > source_doc_id").select("doc_id", "source_doc_id", "place", "source_place")
-    found = matches.repartition("doc_id").sortWithinPartitions("doc_id", "source_doc_id", "place").mapInArrow(_chain, _CHAINS)
-    found = save(found, "chains")
+    found = _linked(seeds.join(sources, "seed").where("doc_id > source_doc_id"), chains, "chains")
 
     wanted = KeyFilter(found.select(F.explode(F.array("doc_id", "source_doc_id")).alias("doc_id")).distinct(), "doc_id")
-    words = save(texts.mapInArrow(_words(wanted), "doc_id long, words array<int>"), "chained_words")
-
-    def stretch(places: str, low: str) -> Column:
-        """The words that a chain covers, and REACH more at each end."""
-        size = F.element_at(places, -1) + F.element_at("size", -1) + REACH - F.col(low)
-        return F.slice("words", F.col(low) + 1, size)
-
-    found = found.withColumn("low", F.greatest(F.element_at("at", 1) - REACH, F.lit(0)))
-    found = found.withColumn("source_low", F.greatest(F.element_at("source_at", 1) - REACH, F.lit(0)))
-    found = found.join(words.withColumnRenamed("doc_id", "source_doc_id"), "source_doc_id").withColumn("source", stretch("source_at", "source_low")).drop("words")
-    found = found.join(words, "doc_id").withColumn("own", stretch("at", "low")).drop("words")
-    return found.mapInArrow(_align, _SPANS)
+    words = save(texts.mapInArrow(_words(wanted, shared), _WORDS), "chained_words")
+    spans = save(_compared(found, words), "chained_passages")
+
+    same = spans.where("size(same) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("same")).alias("same"))
+    runs = save(words.where("size(common) > 0").join(same, "doc_id", "left").mapInArrow(_runs, _RUNS), "runs")
+    firsts = runs.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("source"), F.max("doc_id").alias("last")).where("last > source.doc_id")
+    firsts = firsts.select("run", F.col("source.doc_id").alias("source_doc_id"), F.col("source.place").alias("source_place"))
+    found = _linked(runs.join(firsts, "run").where("doc_id > source_doc_id"), covering, "run_chains")
+    return spans.union(_compared(found, words)).drop("same")
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

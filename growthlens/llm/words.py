@@ -50,6 +50,15 @@ class _Powers:
         return cls.up, cls.down
 
 
+def run_hashes(hashes: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the `size` words that begin at each of the places `at`, from the words' hashes."""
+    n = len(hashes)
+    up, down = _Powers.of(n + 1)
+    total = np.zeros(n + 1, _U)
+    np.cumsum(mix(hashes.astype(_U)) * up[:n], out=total[1:])
+    return mix((total[at + size] - total[at]) * down[at])
+
+
 @dataclass
 class Words:
     """Words of consecutive documents: hash and byte span of each, and each document's first word."""

@@ -150,6 +150,20 @@ def test_passages_in_another_order_are_all_found(spark):
     assert got == {(i, *span) for i in (1, 2) for span in ((0, 100, 0), (100, 160, 200), (160, 260, 100))}
 
 
+def test_passages_are_found_when_earlier_documents_quote_only_parts(spark):
+    base, docs = prose(300, 210), []
+    for size in (45, 80):  # the short quotes come first and are too short to count themselves
+        docs += [base[a : a + size] + prose(10, 220 + a) for a in range(0, 221, 20)]
+    docs += [["same"] * 60, ["same"] * 300]
+    want, seen = set(), set()
+    for i, doc in enumerate(docs):
+        runs = [tuple(doc[a : a + 50]) for a in range(len(doc) - 49)]
+        want |= {(i, a + k) for a, run in enumerate(runs) if run in seen for k in range(50)}
+        seen |= set(runs)
+    found = passages.repeated_passages(table(spark, [" ".join(d) for d in docs])).collect()
+    assert want and want == {(r["doc_id"], k) for r in found for k in range(r["start_word"], r["end_word"])}
+
+
 def test_neighbours_equal_brute_force_on_few_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = [v.tolist() for v in rng.normal(size=(300, 8))] + [[1.0] * 8] * 40
