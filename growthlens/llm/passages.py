@@ -322,7 +322,9 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     A passage of doc_id repeats one of source_doc_id, a smaller id, in at least LEAST_WORDS equal
     words and at least four fifths of its words (A-Z lower-cased). Every run of LEAST_WORDS words that
     an earlier document has lies in reported passages. A changed passage without such a run is missed
-    if still earlier documents have each of its seeds, but too little of the passage. The first document with a passage
+    if still earlier documents have each of its seeds, but too little of the passage. One without
+    SEED_WORDS equal words in a row, such as a form filled in at every sixth word, is never found;
+    with fewer than SEED_WORDS + SEED_STEP - 1 in a row anywhere, it may be missed. The first document with a passage
     is not reported for it. Passages of one document may overlap if they repeat different
     documents or places. Null and short texts have none. doc_id must be unique and not null; other columns
     are ignored.
