@@ -42,7 +42,7 @@ class PieceCodec:
         self.raw = [b"" if special[i] else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         for b in range(256):
             self.raw[self.bytes_from + b] = bytes([b])
-        self.spans = SpanEncoder(lambda texts: flattened([list(self.stream([t.replace(" ", SPACE)])) for t in texts]))
+        self.spans = SpanEncoder(lambda texts: flattened([list(self.stream(self._chunks(t.replace(" ", SPACE)))) for t in texts]))
         self._fits: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -64,6 +64,11 @@ class PieceCodec:
             self._fits[key] = self.merged(left + right) == ([left, right] if left else [right])
         return self._fits[key]
 
+    def _chunks(self, text: str) -> Iterator[str]:
+        """The text in parts of a few times the longest piece, so that ids become final on the way."""
+        size = 4 * self.longest
+        return (text[i : i + size] for i in range(0, len(text), size))
+
     def stream(self, chunks: Iterable[str]) -> Iterator[int]:
         """Ids of a text given in chunks of any size, with white space already marked."""
         tails, fits = self.tails.get, self._fits.get

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from growthlens.llm import decontamination, huffman, jaccard_join, language, neighbours, passages, quality, sharding, token_counts, token_files
 from growthlens.llm.samples import labelled_sample
-from growthlens.llm.sentencepiece import codec, encode_pieces
+from growthlens.llm.sentencepiece import PieceCodec, codec, encode_pieces
 
 RNG = random.Random(4)
 WORDS = ["".join(RNG.choice("abcdefghijklmnop") for _ in range(RNG.randint(2, 7))) for _ in range(900)]
@@ -93,6 +93,16 @@ def test_pieces_equal_the_library_and_decode(spark, texts):
     assert list(codec(model).stream(iter(unbroken))) == table_ids.encode(unbroken[1:])
 
 
+def test_pieces_of_a_long_text_without_spaces_become_final_on_the_way(monkeypatch):
+    from sentencepiece import SentencePieceProcessor
+
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    own, held, text = PieceCodec(model), [], "".join(prose(5000, 300))
+    monkeypatch.setattr(own, "_path", lambda last, end: held.append(len(last)) or PieceCodec._path(last, end))
+    assert [i.tolist() for i in own.encode(pa.array([text]))] == [SentencePieceProcessor(model_proto=model).encode(text)]
+    assert max(held) < 20 * own.longest < len(text)
+
+
 def test_token_files_round_trip(spark, texts, tmp_path):
     from tokenizers import Tokenizer
 
