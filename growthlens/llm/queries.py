@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from growthlens.llm.decontamination import find_leaks
+from growthlens.llm.host_rules import apply_host_rules
 from growthlens.llm.jaccard_join import similar_groups
 from growthlens.llm.language import fit_languages, identify_languages
 from growthlens.llm.neighbours import nearest
@@ -96,3 +97,11 @@ def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share most of their five-word runs."""
     return similar_groups(_documents(spark, data_dir))
+
+
+def document_host_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and whether its own faults or its host's rule it out."""
+    return apply_host_rules(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "host", "host_rejected",
+    )
