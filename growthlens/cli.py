@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import argparse
 
-from growthlens.plans import campaigns, catalog, documents, generation, outputs, streams
+from growthlens.plans import campaigns, catalog, documents, generation, outputs, streams, uploads
 from growthlens.session import build_session
 from growthlens.sources.sinks import write_table
 
 
 def _job(name: str):
-    for module in (campaigns, catalog, documents, generation, streams):
+    for module in (campaigns, catalog, documents, generation, streams, uploads):
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_"):
             return fn

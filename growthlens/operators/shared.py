@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from growthlens.session import shared_root
+from growthlens.session import new_work_dir, shared_root
 
 # Rows a join side may hold and still be broadcast. Sides passed here are narrow
 # projections (a few ids and small ints), so this keeps a broadcast well under 100 MB.
@@ -83,3 +83,14 @@ def top_ranked(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "
     """
     top = df.orderBy(*order).limit(k)
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` to a fresh folder under the shared root and read it back.
+
+    What is read more than once is then computed once, and retried tasks start from files that every
+    executor reaches.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.numeric import num_sql, sql_string, strip_ws_sql
@@ -146,7 +146,7 @@ def _outranked_sql() -> str:
 
 
 def header_layout(data: DataFrame) -> DataFrame:
-    """Resolve each data sheet's headers against the campaign fields.
+    """Resolve each data sheet's headers against the campaign fields; columns without a header are null.
 
     Adds `collision` (two headers equal once trimmed and lower-cased), `missing` (expected
     fields with no header, in code-point order), `unknown` (headers that feed no field,
@@ -163,7 +163,7 @@ def header_layout(data: DataFrame) -> DataFrame:
         f"OR exists(coalesce(try_element_at({m}, h), CAST(array() AS ARRAY<STRING>)), b -> array_contains(_norm, b)))"
     )
     exprs = {
-        "collision": "size(array_distinct(_norm)) < size(_norm)",
+        "collision": "size(array_distinct(array_compact(_norm))) < size(array_compact(_norm))",
         "missing": missing,
         "unknown": unknown,
         **{f"pos_{f.name}": _position_sql(f) for f in CAMPAIGN_FIELDS},
@@ -251,6 +251,35 @@ def workbook_cells(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def conform_cells(cells: DataFrame, layout: DataFrame) -> DataFrame:
+    """The conformed campaign table from single cells (file_id, row, col, text, number) of data sheets.
+
+    `layout` is the header layout of the same files. Row 1 is the header. Every later row up to the last
+    one with a value gives one row, so rows that were left out of the sheet come back blank.
+    """
+    fields = layout.select(
+        "file_id", F.inline(F.array(*[F.struct(F.lit(f.name).alias("field"), F.col(f"pos_{f.name}").alias("col")) for f in CAMPAIGN_FIELDS]))
+    )
+    values = {f.name: F.col("text" if f.kind == "text" else "number") for f in CAMPAIGN_FIELDS}
+    rows = (
+        cells.where(F.col("row") > 1)
+        .join(fields.where(F.col("col").isNotNull()), ["file_id", "col"], "left")
+        .groupBy("file_id", "row")
+        .agg(*[F.max(F.when(F.col("field") == name, value)).alias(name) for name, value in values.items()])
+    )
+    # A sheet has 1,048,576 rows at most, so one file's rows fit a task.
+    before = F.lag("row", 1, 1).over(Window.partitionBy("file_id").orderBy("row"))
+    every = rows.withColumn("before", before).withColumn("at", F.explode(F.expr("sequence(before + 1, row)")))
+    filled = {name: F.when(F.col("at") == F.col("row"), F.col(name)) for name in values}
+    filled |= {f.name: F.coalesce(filled[f.name], F.lit(0.0)) for f in CAMPAIGN_FIELDS if f.kind == "count"}
+    uncategorised = layout.select("file_id", F.col("pos_seo_category").isNull().alias("uncategorised"))
+    filled["seo_category"] = F.when(F.col("uncategorised"), F.lit(UNKNOWN_CATEGORY)).otherwise(filled["seo_category"])
+    filled["row_no"] = F.col("at") - 1
+    return every.join(uncategorised, "file_id").select(
+        *[filled[c].alias(c) if c in filled else F.col(c) for c in CONFORMED_COLUMNS]
+    )
+
+
 def files_without_sheets(sheets: DataFrame) -> DataFrame:
     """Files that have no usable data sheet, for reporting rather than failing."""
     return (

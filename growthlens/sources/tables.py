@@ -30,6 +30,9 @@ SCHEMAS: dict[str, str] = {
     ),
     "creative_drafts": "draft_id bigint, file_name string, written_at timestamp, text string",
     "insight_docs": "doc_id bigint, path string, written_at timestamp, body string",
+    "workbook_files": (
+        "file_id bigint, file_name string, exported_at timestamp, uploaded_at timestamp, content binary"
+    ),
 }
 
 
