@@ -13,6 +13,8 @@ from growthlens.operators import appstore as store
 from growthlens.operators import workbooks as wb
 from growthlens.operators.generation import GeneratorFactory, outline_writer
 from growthlens.plans import campaigns, catalog, documents, generation
+from growthlens.session import new_work_dir
+from growthlens.sources.files import read_csv, write_csv
 from growthlens.sources.sinks import write_json_records, write_partitioned_text, write_table, write_text_file
 from growthlens.sources.tables import read_table
 
@@ -132,6 +134,29 @@ def save_rendered_drafts(spark: SparkSession, data_dir: str, out_dir: str) -> No
     write_partitioned_text(drafts, "draft_id", "file_text", f"{out_dir}/rendered_drafts")
 
 
+# The tables that spreadsheet users get.
+CSV_EXPORTS = {
+    "campaign_metrics": campaigns.campaign_metrics,
+    "seo_view": campaigns.seo_view,
+    "play_listings_ingest": catalog.play_listings_ingest,
+    "play_listings_clean": catalog.play_listings_clean,
+    "appstore_clean": catalog.appstore_clean,
+}
+
+
+def save_csv_exports(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """The cleaned tables as headed CSV files, one folder each."""
+    for name, job in CSV_EXPORTS.items():
+        write_csv(job(spark, data_dir), f"{out_dir}/{name}")
+
+
+def csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign metrics as their CSV export holds them, after all tables were exported."""
+    folder = new_work_dir(spark, "csv_exports")
+    save_csv_exports(spark, data_dir, folder)
+    return read_csv(spark, f"{folder}/campaign_metrics", campaigns.campaign_metrics(spark, data_dir).schema)
+
+
 def fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw App Store fetch log of a data folder."""
     return read_table(spark, data_dir, "appstore_fetches")
@@ -147,4 +172,5 @@ SAVERS = {
     "category_report": save_category_report,
     "campaign_report": save_campaign_report,
     "rendered_drafts": save_rendered_drafts,
+    "csv_exports": save_csv_exports,
 }

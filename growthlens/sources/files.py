@@ -12,12 +12,13 @@ identifiers are 64-bit hashes of the file path, stable across runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
-from growthlens.operators.shared import join_small, ranked
+from growthlens.functions.numeric import strip_ws
+from growthlens.operators.shared import ranked, saved
 
 # Header names of a Play Store export, in file order, and the column each one feeds.
 PLAY_CSV_COLUMNS: tuple[tuple[str, str], ...] = (
@@ -37,8 +38,21 @@ PLAY_CSV_COLUMNS: tuple[tuple[str, str], ...] = (
     ("description", "description"),
 )
 
-# Cell texts that spreadsheet-style CSV readers treat as missing.
-MISSING_TOKENS: tuple[str, ...] = ("", "NaN", "nan", "NA", "N/A", "n/a", "NULL", "null", "None", "#N/A")
+# Cell texts that count as missing, besides empty ones.
+MISSING_TOKENS: tuple[str, ...] = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+    "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+# Where the app's name stands: under the first of these headers, else in the first column.
+APP_HEADERS = ("app", "app name")
+CSV_COLUMNS = 100
+
+# How tables are written as CSV and read back.
+_CSV = {
+    "header": "true", "escape": '"', "lineSep": "\n", "nullValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def _empty(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -55,42 +69,72 @@ def read_optional(spark: SparkSession, read, schema: str | StructType) -> DataFr
         raise
 
 
+def headed_rows(spark: SparkSession, path: str, most_columns: int = CSV_COLUMNS, line_sep: str | None = None) -> DataFrame:
+    """All rows of CSV files, each with the header of its own file: headers and column order may differ.
+
+    Returns feed_file, loaded_at, pos (ascending within a file), cells, names (the trimmed, lower-case
+    headers), and a column for every `key=value` folder. Quotes are doubled in quoted fields, which may
+    span lines. `most_columns` is the width of the widest file that is read whole. Line ends are detected
+    unless `line_sep` names them.
+    """
+    cells = [f"_c{i}" for i in range(most_columns)]
+    reader = spark.read.schema(", ".join(f"{c} string" for c in cells)).option("escape", '"').option("multiLine", "true")
+    raw = (reader.option("lineSep", line_sep) if line_sep else reader).csv(path)
+    folders = [c for c in raw.columns if c not in cells]
+    # Files are parsed once; finding their first rows then reads two narrow columns.
+    rows = saved(
+        raw.select(
+            F.col("_metadata.file_path").alias("feed_file"),
+            F.col("_metadata.file_modification_time").alias("loaded_at"),
+            F.monotonically_increasing_id().alias("pos"),
+            F.array(*cells).alias("cells"),
+            *folders,
+        ),
+        "csv_rows",
+    )
+    first = rows.groupBy("feed_file").agg(F.min("pos").alias("pos"))
+    names = F.transform("cells", lambda c: F.lower(strip_ws(c)))
+    headers = rows.join(first, ["feed_file", "pos"], "left_semi").select("feed_file", F.col("pos").alias("header"), names.alias("names"))
+    return rows.join(headers, "feed_file").where(F.col("pos") > F.col("header")).drop("header")
+
+
+def named_cell(name: str) -> Column:
+    """The cell under a header, null where the file lacks it or the text means a missing value."""
+    return _present(F.get("cells", F.array_position("names", name).cast("int") - 1))
+
+
+def app_cell() -> Column:
+    """The app's name, under whichever header the file has it."""
+    found = [F.nullif(F.array_position("names", name), F.lit(0)) for name in APP_HEADERS]
+    return _present(F.get("cells", F.coalesce(*found, F.lit(1)).cast("int") - 1))
+
+
+def _present(cell: Column) -> Column:
+    return F.when(~cell.isin("", *MISSING_TOKENS), cell)
+
+
+def first_row_per_app(rows: DataFrame, by: tuple[str, ...], order: str) -> DataFrame:
+    """Of the rows with the same `by` columns, the one with the lowest `order`; rows without an app go.
+
+    `order` is a number that no two rows share. The lowest ones are found on narrow rows.
+    """
+    lowest = rows.where("app IS NOT NULL").groupBy(*by).agg(F.min(order).alias(order))
+    return rows.join(lowest.select(order), order, "left_semi").select(rows.columns)
+
+
 def read_play_csv(spark: SparkSession, path: str) -> DataFrame:
     """Play Store export CSV files as `play_listings` rows, every value kept as text.
 
-    Quoted fields with doubled quotes are read correctly; missing-value tokens become NULL.
-    `row_id` numbers all lines in file order (path, then position in the file) without
-    gathering them in one task, and `line_no` is the line's record number in its file,
-    counting the header as line 1. Needs `spark.checkpoint.dir` (see `ranked`).
+    Each file's own header says where its columns are. `row_id` numbers all rows in file order (path,
+    then position in the file) without gathering them in one task, and `line_no` is the row's number in
+    its file, counting the header as line 1. Needs `spark.checkpoint.dir` (see `ranked`).
     """
-    raw = (
-        spark.read.option("header", "true")
-        .option("escape", '"')
-        .option("multiLine", "true")
-        .option("inferSchema", "false")
-        .csv(path)
-        .withColumn("_file", F.col("_metadata.file_path"))
-        .withColumn("_block", F.col("_metadata.file_block_start"))
-        .withColumn("_loaded", F.col("_metadata.file_modification_time"))
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    present = {c.strip().lower(): c for c in reversed(raw.columns)}
-    present.setdefault("app", present.get("app name", raw.columns[0]))
-
-    def cell(header: str):
-        c = F.col(f"`{present[header.lower()]}`") if header.lower() in present else F.lit(None).cast("string")
-        return F.when(~c.isin(*MISSING_TOKENS), c)
-
-    slim = raw.select("_file", "_block", "_pos", "_loaded", *[cell(h).alias(c) for h, c in PLAY_CSV_COLUMNS])
-    numbered = ranked(slim, [F.col("_file"), F.col("_block"), F.col("_pos")], "_n", "bigint")
-    firsts = numbered.groupBy("_file").agg(F.min("_n").alias("_first"))
-    with_first = join_small(numbered, firsts, "_file")
-    return with_first.select(
-        F.col("_n").cast("bigint").alias("row_id"),
-        F.col("_file").alias("feed_file"),
-        (F.col("_n") - F.col("_first") + 2).cast("bigint").alias("line_no"),
-        F.col("_loaded").alias("loaded_at"),
-        *[c for _, c in PLAY_CSV_COLUMNS],
+    cells = {column: named_cell(header.lower()) for header, column in PLAY_CSV_COLUMNS} | {"app": app_cell()}
+    slim = headed_rows(spark, path).select("feed_file", "loaded_at", "pos", *[c.alias(name) for name, c in cells.items()])
+    numbered = ranked(slim, [F.col("feed_file"), F.col("pos")], "row_id", "bigint")
+    first = numbered.groupBy("feed_file").agg(F.min("row_id").alias("first"))
+    return numbered.join(first, "feed_file").select(
+        "row_id", "feed_file", (F.col("row_id") - F.col("first") + 2).cast("bigint").alias("line_no"), "loaded_at", *cells
     )
 
 
@@ -144,13 +188,10 @@ def read_creative_files(spark: SparkSession, path: str, glob: str | None = "*.tx
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """A table as headed CSV, quotes doubled, spaces kept as they are."""
-    (
-        df.write.mode(mode)
-        .option("header", "true")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    """A table as headed CSV, every field in quotes and quotes doubled, so that any text survives."""
+    df.write.mode(mode).options(**_CSV, quoteAll="true").csv(path)
+
 
+def read_csv(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A table as `write_csv` left it; null and empty text both come back as null."""
+    return spark.read.schema(schema).options(**_CSV, multiLine="true", enforceSchema="false", emptyValue="").csv(path)

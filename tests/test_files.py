@@ -7,6 +7,7 @@ import tempfile
 
 from growthlens.operators import appstore, documents, listings
 from growthlens.sources.files import (
+    read_csv,
     read_creative_files,
     read_insight_files,
     read_optional,
@@ -41,6 +42,34 @@ def test_play_csv_round_trip_and_cleaning(spark):
     assert sorted(r.app for r in again.collect()) == sorted(r.app for r in rows)
 
 
+def test_each_csv_file_keeps_its_own_header(spark, tmp_path):
+    # Made-up exports for the test: other headers, column order, missing values and line ends.
+    (tmp_path / "a.csv").write_text("App,Category,Rating\nOne,TOOLS,4.1\n<NA>,GAME,nan\n")
+    (tmp_path / "b.csv").write_bytes(b'Category,Rating,APP NAME,Extra\r\nGAME,#NA," Two ",x\r\nsocial,3\r\n')
+    (tmp_path / "c.csv").write_text('Title,rating\n"a ""b"", c\nd \\",NULL\n')
+    (tmp_path / "d.csv").write_text("")
+    rows = read_play_csv(spark, str(tmp_path)).orderBy("row_id").collect()
+    assert [(r.feed_file[-5:], r.line_no, r.app, r.category, r.rating) for r in rows] == [
+        ("a.csv", 2, "One", "TOOLS", "4.1"),
+        ("a.csv", 3, None, "GAME", None),
+        ("b.csv", 2, " Two ", "GAME", None),
+        ("b.csv", 3, None, "social", "3"),
+        ("c.csv", 2, 'a "b", c\nd \\', None, None),
+    ]
+
+
+def test_csv_tables_come_back_as_they_were(spark, tmp_path):
+    # Made-up texts that CSV readers tend to change.
+    texts = [None, "NA", "null", " x ", "a,b", 'say "hi"', '"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\t", "é 日本 😀", "#c", "'"]
+    numbers = [0.1, 1e-300, 1.7976931348623157e308, -0.0, 12345678901234.567, None]
+    rows = [(i, t, numbers[i % 6]) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "id long, text string, number double").repartition(3)
+    for _ in range(2):
+        write_csv(table, str(tmp_path / "out"))
+        back = read_csv(spark, str(tmp_path / "out"), table.schema)
+        assert sorted(tuple(r) for r in back.collect()) == rows
+
+
 def test_whole_file_readers(spark):
     folder = tempfile.mkdtemp(prefix="files-")
     # Made-up saved responses, insight document and ad-copy file for the test.
