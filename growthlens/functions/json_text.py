@@ -54,3 +54,17 @@ def numbers_as_text(text: Column) -> Column:
 def without_strings(text: Column) -> Column:
     """The same JSON with every string empty, which tells objects from strings that look like one."""
     return F.regexp_replace(_without_escaped_quotes(text), _STRING, '""')
+
+
+def with_marked_values(text: Column) -> Column:
+    """The same JSON with every string as "s..." and every number as "n...", in its own spelling."""
+    tokens = F.regexp_replace(_without_escaped_quotes(text), f"({_STRING}|{_NUMBER})", f"{_TOKEN}$1{_TOKEN}")
+    strings = _replace(tokens, (f'{_TOKEN}"', '"s'), (f'"{_TOKEN}', '"'))
+    numbers = F.regexp_replace(strings, f"{_TOKEN}([^{_TOKEN}]*+){_TOKEN}", '"n$1"')
+    return _replace(numbers, (_QUOTE, '\\"'), (_BACKSLASH, "\\\\"))
+
+
+def unmarked(text: Column) -> Column:
+    """The JSON that `with_marked_values` marked."""
+    numbers = F.regexp_replace(_without_escaped_quotes(text), '"n([^"]*+)"', "$1")
+    return _replace(F.regexp_replace(numbers, '"s([^"]*+)"', '"$1"'), (_QUOTE, '\\"'), (_BACKSLASH, "\\\\"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from growthlens.functions.json_text import parse
 from growthlens.operators import appstore as store
 from growthlens.operators import catalog as cat
-from growthlens.operators import fetch_history
+from growthlens.operators import fetch_history, leaf_fields
 from growthlens.operators import listings as play
 from growthlens.operators.prompts import app_prompt
 from growthlens.operators.reports import category_report_row, category_report_rows
@@ -69,10 +69,14 @@ def appstore_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.clean(store.records(_fetches(spark, data_dir)))
 
 
+def appstore_leaf_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of every App Store payload, whatever it is called and however deep it lies."""
+    return leaf_fields.leaf_fields(_fetches(spark, data_dir))
+
+
 def appstore_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every App Store payload object flattened to dotted leaf columns, lists kept whole."""
-    recs = store.records(_fetches(spark, data_dir), payload=True).where(F.col("payload").isNotNull())
-    return store.flatten(recs, "payload", keep=("fetch_id", "elem_pos"))
+    """Every App Store payload as one row, with a dotted column for each field that any of them has."""
+    return leaf_fields.flatten(appstore_leaf_fields(spark, data_dir))
 
 
 def appstore_latest_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
