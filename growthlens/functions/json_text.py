@@ -57,7 +57,10 @@ def without_strings(text: Column) -> Column:
 
 
 def with_marked_values(text: Column) -> Column:
-    """The same JSON with every string as "s..." and every number as "n...", in its own spelling."""
+    """The same JSON with every string as "s..." and every number as "n...", in its own spelling.
+
+    Names of members are strings too.
+    """
     tokens = F.regexp_replace(_without_escaped_quotes(text), f"({_STRING}|{_NUMBER})", f"{_TOKEN}$1{_TOKEN}")
     strings = _replace(tokens, (f'{_TOKEN}"', '"s'), (f'"{_TOKEN}', '"'))
     numbers = F.regexp_replace(strings, f"{_TOKEN}([^{_TOKEN}]*+){_TOKEN}", '"n$1"')

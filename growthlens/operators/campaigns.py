@@ -9,7 +9,7 @@ of all rows is pre-aggregated on every map task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.numeric import percent_rate, safe_div
@@ -151,11 +151,10 @@ def z_confidence(z: Column) -> Column:
     return F.bround(CONFIDENCE_FLOOR + capped / Z_CAP * CONFIDENCE_SPAN, 2)
 
 
-def _scored(m: str, g: Column) -> Column:
-    """(value, z, confidence) of metric m for the current category row, given global stats g."""
-    n = g[f"{m}__n"]
-    informative = n > 1
-    value = F.when(informative, F.col(f"{m}__mean"))
+def _confidence(mean: Column, g: Column, m: str) -> Column:
+    """(value, z, confidence) of a category's mean of metric m, given the statistics g of all rows."""
+    informative = g[f"{m}__n"] > 1
+    value = F.when(informative, mean)
     sd = F.when(g[f"{m}__flat"], F.lit(1.0)).otherwise(g[f"{m}__std"])
     z = F.when(informative, safe_div(value - g[f"{m}__mean"], sd))
     return F.struct(value.alias("value"), z.alias("z"), z_confidence(z).alias("confidence"))
@@ -179,7 +178,7 @@ def category_scores(metrics: DataFrame) -> DataFrame:
     g = F.col("_g")
     extra = {}
     for m in SCORED_METRICS:
-        extra[f"{m}__score"] = _scored(m, g)
+        extra[f"{m}__score"] = _confidence(F.col(f"{m}__mean"), g, m)
         extra[f"{m}__gmean"] = g[f"{m}__mean"]
         extra[f"{m}__gstd"] = g[f"{m}__std"]
     return with_global.withColumns(extra).drop("_g")
@@ -255,6 +254,37 @@ def opportunity_ranking_source(metrics: DataFrame) -> DataFrame:
     )
 
 
+def channel_opportunities(metrics: DataFrame, top: int, recommended: int) -> DataFrame:
+    """Per traffic channel: rows_processed, its `top` SEO categories, and the confidence of the best ones.
+
+    Everything is as over the channel's rows alone. One pass aggregates each row into its category
+    within the channel and into the channel itself.
+    """
+    keys = ["channel", "seo_category"]
+    levels = metrics.select(*keys, *SEO_COLUMNS).groupingSets([keys, ["channel"]], *keys).agg(
+        *seo_aggregates(), *_metric_stats("opportunity_score"), F.count("*").alias("rows"), F.grouping_id().alias("whole")
+    )
+    ranked = (F.col("whole") == 0) & F.col("seo_category").isNotNull()
+    order = [ranked.desc(), F.col("opportunity_score").desc(), F.col("seo_category")]
+    place = F.row_number().over(Window.partitionBy("channel").orderBy(*order))
+    stats = F.struct(*[f"opportunity_score__{s}" for s in ("n", "mean", "std", "flat")])
+    shown = ["rank", "seo_category", "opportunity_score", "monthly_search_volume", "avg_position", "opportunity_score__mean"]
+    channels = levels.withColumns({"rank": place, "ranked": ranked}).groupBy("channel").agg(
+        F.max(F.when(F.col("whole") > 0, F.col("rows"))).alias("rows_processed"),
+        F.max(F.when(F.col("whole") > 0, stats)).alias("all"),
+        F.sort_array(F.collect_list(F.when(F.col("ranked") & (F.col("rank") <= top), F.struct(*shown)))).alias("best"),
+    )
+    table = lambda x: F.struct(*[x[c].alias(c) for c in shown[1:5]])
+    pick = lambda x: F.struct(
+        x["seo_category"].alias("seo_category"), x["opportunity_score"].alias("opportunity_score"),
+        _confidence(x["opportunity_score__mean"], F.col("all"), "opportunity_score")["confidence"].alias("confidence"),
+    )
+    return channels.select(
+        "channel", "rows_processed", F.transform("best", table).alias("top"),
+        F.transform(F.slice("best", 1, recommended), pick).alias("recommendations"),
+    )
+
+
 def funnel_totals(conformed: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Sums of the six funnel counts, spend and revenue (0 when empty), overall or per key."""
     aggs = [_sum0(c) for c in FUNNEL_TOTAL_COLUMNS]

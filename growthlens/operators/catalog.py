@@ -1,8 +1,8 @@
 """The unified app catalog: both stores in one schema, first row per app, rankings, counts.
 
-Keyed de-duplication uses `min_by` in a grouped aggregation rather than a window, so
-Spark keeps only the current best row per key on each map task before the shuffle: an
-app listed a million times costs one partial row per task, not a million-row sort.
+Keyed de-duplication first finds the winning rows by hash aggregation over narrow rows, which
+is combined on each map task before the shuffle: an app listed a million times costs one partial
+row per task, not a million-row sort.
 """
 
 from __future__ import annotations
@@ -68,15 +68,19 @@ def unify(play: DataFrame, appstore: DataFrame) -> DataFrame:
     return play.unionByName(appstore)
 
 
+# File order as one number, which hash aggregation can compare: ids, then places in a response.
+_ORDER = "CAST(src_id AS DECIMAL(20, 0)) * 10000000000BD + elem_pos"
+
+
 def first_per_app(catalog: DataFrame) -> DataFrame:
-    """The first row in file order per store and exact app name; rows without a name dropped."""
-    cols = [c for c in catalog.columns if c not in ("source", "App")]
-    best = (
-        catalog.where(F.col("App").isNotNull())
-        .groupBy("source", "App")
-        .agg(F.min_by(F.struct(*cols), F.struct("src_id", "elem_pos")).alias("r"))
-    )
-    return best.select("source", "App", *[F.col(f"r.{c}").alias(c) for c in cols]).select(*catalog.columns)
+    """The first row in file order per store and exact app name; rows without a name dropped.
+
+    The first rows are found on their names and places alone; the other columns are only fetched for
+    them.
+    """
+    named = catalog.where(F.col("App").isNotNull()).withColumn("_order", F.expr(_ORDER))
+    first = named.groupBy("source", "App").agg(F.min("_order").alias("_order"))
+    return named.join(first.select("source", "_order"), ["source", "_order"], "left_semi").select(*catalog.columns)
 
 
 def cross_store(firsts: DataFrame) -> DataFrame:

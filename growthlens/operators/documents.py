@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from growthlens.functions.json_text import json_kind, numbers_as_text, parse, without_strings
-from growthlens.functions.numeric import cap_rating, compact_number, num, num_or, strip_ws
+from growthlens.functions.json_text import json_kind, numbers_as_text, parse, with_marked_values, without_strings
+from growthlens.functions.numeric import WS_CLASS, cap_rating, compact_number, num, num_or, strip_ws
 from growthlens.functions.text import extract_bullets
 
 BLOCK_MARK = "=== Category:"
@@ -99,11 +99,62 @@ def _labelled(lines: Column, label: str) -> Column:
     return F.coalesce(strip_ws(F.substring(last, len(prefix) + 1, 1 << 30)), F.lit(""))
 
 
-def parse_labelled(blocks: DataFrame) -> DataFrame:
+def parse_labelled(blocks: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Headlines, meta and product-page text from 'label:' lines; the last match wins."""
     lines = F.filter(F.transform(F.split(F.col("body"), "\n", -1), strip_ws), lambda l: l != "")
     return blocks.select(
-        "draft_id", "block_no", "category", *[_labelled(lines, lab).alias(lab) for lab in COPY_LABELS]
+        "draft_id", "block_no", "category", *[_labelled(lines, lab).alias(lab) for lab in COPY_LABELS], *keep
+    )
+
+
+def topic(category: Column) -> Column:
+    """What categories are compared by: their text without outer white space and case."""
+    return F.lower(strip_ws(category))
+
+
+def _marked_text(value: Column) -> Column:
+    """A JSON text member; members of another type are missing."""
+    return F.when(value.startswith("s"), F.substring(value, F.lit(2), F.length(value)))
+
+
+def written_copy(drafts: DataFrame) -> DataFrame:
+    """Every saved block as ad copy: topic, headlines, meta, pdp, its body, and whether it meets the brief.
+
+    A body that is a JSON object is read by its members, any other by its labelled lines, where headlines
+    stand in double quotes. The brief asks for headlines of 1 to 12 words, a meta description of at most
+    160 characters and a product-page text.
+    """
+    blocks = parse_labelled(creative_blocks(drafts), keep=("body",))
+    quoted = F.split("headlines", '"', -1)
+    between = F.filter(quoted, lambda x, i: (i % 2 == 1) & (i < F.size(quoted) - 1))
+    is_json = json_kind(F.col("body")) == "object"
+    # The marks also stand before the members' names.
+    members = parse(with_marked_values(F.col("body")), ", ".join(f"s{label} string" for label in COPY_LABELS))
+    listed = parse(members["sheadlines"], "array<string>")
+    texts = F.when(members["sheadlines"].startswith("[") & F.forall(listed, lambda x: x.startswith("s")), F.transform(listed, _marked_text))
+    read = blocks.withColumns({"is_json": F.coalesce(is_json, F.lit(False)), "members": members}).select(
+        "draft_id", "block_no", "body", topic(F.col("category")).alias("topic"),
+        F.when(F.col("is_json"), texts).otherwise(between).alias("headlines"),
+        *[F.when(F.col("is_json"), _marked_text(F.col(f"members.s{c}"))).otherwise(F.col(c)).alias(c) for c in ("meta", "pdp")],
+    )
+    words = lambda text: F.size(F.filter(F.split(text, f"{WS_CLASS}+"), lambda w: w != ""))
+    meets = (
+        (F.size("headlines") > 0) & F.forall("headlines", lambda h: words(h).between(1, 12))
+        & (F.length("meta") <= 160) & (strip_ws("meta") != "") & (strip_ws("pdp") != "")
+    )
+    return read.withColumn("usable", F.coalesce(meets, F.lit(False)))
+
+
+def newest_copy(drafts: DataFrame) -> DataFrame:
+    """Per topic, the newest ad copy that meets the brief (written_at, draft_id, block_no), and how many do."""
+    copies = written_copy(drafts).where("usable")
+    dated = copies.select("draft_id", "block_no", "topic").join(drafts.select("draft_id", "written_at"), "draft_id")
+    # The newest ones are found on narrow rows; only their texts are fetched.
+    newest = dated.groupBy("topic").agg(
+        F.max(F.struct("written_at", "draft_id", "block_no")).alias("newest"), F.count("*").alias("usable")
+    )
+    return newest.select("topic", "newest.draft_id", "newest.block_no", "usable").join(
+        copies.drop("topic", "usable"), ["draft_id", "block_no"]
     )
 
 

@@ -6,21 +6,19 @@ reused across tasks), so a heavy model is loaded once per executor core rather t
 per row or per task. Failures are isolated per prompt and reported in an `error` column.
 
 Generation is the one step here that is not deterministic in general and can be costly,
-so callers persist its output (`save_outputs`) before anything reads it twice; a retried
+so callers persist its output (`saved`) before anything reads it twice; a retried
 downstream stage then reads the saved table instead of calling the model again.
 """
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from growthlens.session import factory_key, new_work_dir
+from growthlens.session import factory_key
 
 Generate = Callable[[Sequence[str]], Sequence[tuple[str | None, float | None]]]
 GeneratorFactory = Callable[[], Generate]
@@ -35,73 +33,6 @@ def _model_for(key: str, factory: GeneratorFactory) -> Generate:
     return _LOADED[key]
 
 
-class OutlineWriter:
-    """A small offline text model: answers each prompt from the fields it states.
-
-    It needs no weights or network, so batch jobs and tests run anywhere. For an
-    insight prompt it writes three bullets per requested theme; for an ad-copy prompt
-    it answers with the requested JSON. Swap in a real model through a factory.
-    """
-
-    THEMES = ("user engagement", "market competitiveness", "monetization potential")
-
-    def __call__(self, prompts: Sequence[str]) -> list[tuple[str | None, float | None]]:
-        return [(self._answer(p), None) for p in prompts]
-
-    @staticmethod
-    def _field(prompt: str, name: str) -> str:
-        hits = re.findall(rf"^{name}: (.*)$", prompt, flags=re.MULTILINE)
-        return hits[-1].strip() if hits else "Unknown"
-
-    def _answer(self, prompt: str) -> str:
-        if '"headlines"' in prompt:
-            category = self._field(prompt, "Category")
-            return json.dumps(
-                {
-                    "headlines": [
-                        f"Discover {category} made simple",
-                        f"Your everyday {category} upgrade",
-                        f"Shop {category} you will love",
-                    ],
-                    "meta": f"Browse our {category} range with fast delivery and easy returns.",
-                    "pdp": f"Thoughtfully designed {category} that fits the way you live.",
-                }
-            )
-        app = self._field(prompt, "App")
-        category = self._field(prompt, "Category")
-        rating = self._field(prompt, "Rating")
-        installs = self._field(prompt, "Installs")
-        price = self._field(prompt, "Price")
-        lines = []
-        for theme in self.THEMES:
-            lines.append(f"**{theme.title()}**")
-            if theme == "user engagement":
-                lines += [
-                    f"- {app} holds a {rating} rating in {category}",
-                    f"- {installs} installs show its reach",
-                    "- Reviews point to features worth surfacing in onboarding",
-                ]
-            elif theme == "market competitiveness":
-                lines += [
-                    f"- Competes with the leading {category} apps",
-                    "- Differentiates on focus and simplicity",
-                    "- Room to grow through store optimisation",
-                ]
-            else:
-                paid = price not in ("0", "0.0", "Unknown")
-                lines += [
-                    f"- {'Paid download at ' + price if paid else 'Free download'} sets the entry point",
-                    "- A premium tier could add recurring revenue",
-                    "- Partnerships fit the category audience",
-                ]
-        return "\n".join(lines)
-
-
-def outline_writer() -> Generate:
-    """Factory for the built-in offline model."""
-    return OutlineWriter()
-
-
 def transformers_generator(model_name: str, **kwargs) -> GeneratorFactory:
     """Factory for a Hugging Face text-generation pipeline, when that library is installed."""
 
@@ -121,8 +52,8 @@ def transformers_generator(model_name: str, **kwargs) -> GeneratorFactory:
 
 def generate(
     prompts: DataFrame,
+    factory: GeneratorFactory,
     prompt_col: str = "prompt",
-    factory: GeneratorFactory = outline_writer,
     batch_size: int = 8,
     partitions: int | None = None,
 ) -> DataFrame:
@@ -172,15 +103,3 @@ def generate(
             yield pdf.assign(completion=texts, score=scores, error=errors)
 
     return source.mapInPandas(run, schema)
-
-
-def save_outputs(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write generated rows to a fresh folder under the shared root and read them back.
-
-    Later stages (and their retries) read the saved rows, so the model is called exactly
-    once per prompt per run, and lineage is cut at this point.
-    """
-    path = new_work_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-

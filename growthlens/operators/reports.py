@@ -65,21 +65,8 @@ def category_report_rows(counts: DataFrame, by: str, k: int) -> DataFrame:
     return reports.select(by, *_category_report(F.col("total"), F.col("items")))
 
 
-def campaign_report_row(
-    conformed: DataFrame, top: DataFrame, recommendations: DataFrame, creatives: DataFrame
-) -> DataFrame:
-    """The campaign executive report: rows processed, top opportunities, picks and copy.
-
-    `top` carries rank, seo_category, opportunity_score, monthly_search_volume and
-    avg_position; `recommendations` rank, seo_category, opportunity_score and confidence;
-    `creatives` rank and block (NULL when generation failed).
-    """
-    rows = conformed.agg(F.count(F.lit(1)).cast("bigint")).scalar()
-    top_items = _ordered(top, ["rank", "seo_category", "opportunity_score", "monthly_search_volume", "avg_position"], "t")
-    rec_items = _ordered(recommendations, ["rank", "seo_category", "opportunity_score", "confidence"], "r")
-    copy_items = _ordered(creatives, ["rank", "seo_category", "block", "error"], "c")
-    recs = rec_items.select("r").scalar()
-    copies = copy_items.select("c").scalar()
+def _campaign_report() -> Column:
+    """The report from `rows_processed` and the arrays `t` (top table), `r` (picks) and `c` (copy)."""
     top_table = _lines(
         "t",
         lambda x: F.concat(
@@ -101,7 +88,7 @@ def campaign_report_row(
             x["block"], F.concat(F.lit("=== Category: "), x["seo_category"], F.lit(" ===\n(no copy: "), x["error"], F.lit(")\n"))
         ),
     )
-    report = F.concat(
+    return F.concat(
         F.lit(CAMPAIGN_TITLE + "\n\nCampaign rows processed: "), thousands("rows_processed"),
         F.lit("\n\n## Top SEO opportunities\n\n| Rank | Category | Opportunity | Search volume | Avg position |\n"
               "|---:|---|---:|---:|---:|\n"),
@@ -109,9 +96,43 @@ def campaign_report_row(
         F.lit("\n\n## Recommended categories\n\n"), picks,
         F.lit("\n\n## Generated copy\n\n"), copy,
     )
+
+
+def campaign_report_row(
+    conformed: DataFrame, top: DataFrame, recommendations: DataFrame, creatives: DataFrame
+) -> DataFrame:
+    """The campaign executive report: rows processed, top opportunities, picks and copy.
+
+    `top` carries rank, seo_category, opportunity_score, monthly_search_volume and
+    avg_position; `recommendations` rank, seo_category, opportunity_score and confidence;
+    `creatives` rank and block (NULL when generation failed).
+    """
+    rows = conformed.agg(F.count(F.lit(1)).cast("bigint")).scalar()
+    top_items = _ordered(top, ["rank", "seo_category", "opportunity_score", "monthly_search_volume", "avg_position"], "t")
+    rec_items = _ordered(recommendations, ["rank", "seo_category", "opportunity_score", "confidence"], "r")
+    copy_items = _ordered(creatives, ["rank", "seo_category", "block", "error"], "c")
+    recs = rec_items.select("r").scalar()
+    copies = copy_items.select("c").scalar()
     # Higher-order functions cannot hold subqueries, so the gathered arrays become columns first.
     gathered = top_items.select("t", recs.alias("r"), copies.alias("c"), rows.alias("rows_processed"))
-    return gathered.select("rows_processed", report.alias("report"))
+    return gathered.select("rows_processed", _campaign_report().alias("report"))
+
+
+def campaign_report_rows(channels: DataFrame, creatives: DataFrame) -> DataFrame:
+    """One campaign report per channel, with the copy of its recommended categories.
+
+    `channels` is the result of `channel_opportunities`; `creatives` carries seo_category, block and error.
+    """
+    picked = channels.select(F.col("channel").alias("reader"), F.posexplode("recommendations.seo_category").alias("rank", "seo_category"))
+    copies = picked.join(creatives, "seo_category").groupBy("reader").agg(
+        F.sort_array(F.collect_list(F.struct("rank", "seo_category", "block", "error"))).alias("c")
+    )
+    ranked = F.transform("top", lambda x, i: x.withField("rank", i + 1))
+    gathered = channels.join(copies, F.col("channel").eqNullSafe(F.col("reader")), "left").select(
+        "channel", "rows_processed", "top", "recommendations", ranked.alias("t"), F.col("recommendations").alias("r"),
+        F.coalesce("c", F.array().cast(copies.schema["c"].dataType)).alias("c"),
+    )
+    return gathered.select("channel", "rows_processed", "top", "recommendations", _campaign_report().alias("report"))
 
 
 def app_report_rows(leaderboard: DataFrame) -> DataFrame:

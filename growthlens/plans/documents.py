@@ -6,6 +6,8 @@ the same results in DuckDB SQL where its string functions can express them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from growthlens.functions.text import BULLET_EDGE, MAX_BULLETS
 from growthlens.operators import documents as docs
 from growthlens.operators.reports import app_report_rows
 from growthlens.operators.shared import ranked, top_ranked
+from growthlens.plans.catalog import catalog_first_per_app
 from growthlens.plans.sql_fragments import compact_sql, num_sql, trim_sql
 from growthlens.sources.tables import read_table
 
@@ -63,6 +66,31 @@ def render_creative_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.render_blocks(_drafts(spark, data_dir))
 
 
+def app_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is known of each app: its listing in each store, its newest insights and its latest bullets.
+
+    Each source is first reduced to one row per app, so that merging them neither loses nor doubles one.
+    """
+    firsts = catalog_first_per_app(spark, data_dir)
+
+    def listing(source: str) -> DataFrame:
+        fields = [F.col(c).alias(f"{source}_{c.lower()}") for c in ("Category", "Rating", "Price")]
+        return firsts.where(F.col("source") == source).select(F.col("App").alias("app"), *fields)
+
+    entries = normalize_insights(spark, data_dir).select("doc_id", "app", "insights", "confidence")
+    dated = _insight_docs(spark, data_dir).select("doc_id", "written_at")
+    newest = entries.select("doc_id", "app").join(dated, "doc_id").groupBy("app").agg(
+        F.max(F.struct("written_at", "doc_id"))["doc_id"].alias("doc_id")
+    )
+    latest = latest_app_completion(spark, data_dir).select("app", "request_id", "bullets")
+    sources = [listing("play"), listing("appstore"), entries.join(newest, ["app", "doc_id"], "left_semi"), latest]
+    merged = reduce(lambda left, right: left.join(right, "app", "full"), sources)
+    return merged.select(
+        "app", "play_category", "play_rating", "play_price", "appstore_category", "appstore_rating", "appstore_price",
+        "doc_id", "insights", "confidence", "request_id", "bullets",
+    )
+
+
 def insight_docs_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per app entry of every saved insight document."""
     return docs.insight_entries(_insight_docs(spark, data_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from growthlens.operators import appstore as store
 from growthlens.operators import workbooks as wb
-from growthlens.operators.generation import GeneratorFactory, outline_writer
+from growthlens.operators.generation import GeneratorFactory
 from growthlens.plans import campaigns, catalog, documents, generation
 from growthlens.session import new_work_dir
 from growthlens.sources.files import read_csv, write_csv
@@ -117,7 +117,7 @@ def save_category_report(spark: SparkSession, data_dir: str, out_dir: str) -> No
 
 
 def save_campaign_report(
-    spark: SparkSession, data_dir: str, out_dir: str, factory: GeneratorFactory = outline_writer
+    spark: SparkSession, data_dir: str, out_dir: str, factory: GeneratorFactory | None = None
 ) -> None:
     """The campaign report as a Markdown file and the same generated copy as one block file."""
     creatives = generation.category_creatives(spark, data_dir, factory)
@@ -128,6 +128,12 @@ def save_campaign_report(
     write_text_file(text, "text", f"{out_dir}/category_creatives")
 
 
+def save_campaign_report_by_channel(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """One Markdown report file for each traffic channel."""
+    reports = generation.campaign_report_by_channel(spark, data_dir)
+    write_partitioned_text(reports, "channel", "report", f"{out_dir}/campaign_report_by_channel")
+
+
 def save_rendered_drafts(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """The text of every ad-copy draft, rendered back from its blocks, one folder per draft."""
     drafts = documents.render_creative_blocks(spark, data_dir).select("draft_id", "file_text").dropDuplicates(["draft_id"])
@@ -171,6 +177,7 @@ SAVERS = {
     "app_insights": save_app_insights,
     "category_report": save_category_report,
     "campaign_report": save_campaign_report,
+    "campaign_report_by_channel": save_campaign_report_by_channel,
     "rendered_drafts": save_rendered_drafts,
     "csv_exports": save_csv_exports,
 }

@@ -8,7 +8,7 @@ threads per partition. Results carry status, body and error as data; the raw log
 form is what `growthlens.operators.appstore` parses.
 
 Task retries repeat requests, so save the result (for example with
-`growthlens.operators.generation.save_outputs`) before using it more than once.
+`growthlens.operators.shared.saved`) before using it more than once.
 """
 
 from __future__ import annotations

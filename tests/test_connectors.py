@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from growthlens.operators.generation import generate, save_outputs
+from growthlens.operators.generation import generate
+from growthlens.operators.shared import saved
 from growthlens.sources.store_api import fetch_app_details
 
 
@@ -44,8 +45,8 @@ def picky_model():
 
 def test_generator_fails_per_prompt_and_saves(spark):
     prompts = spark.createDataFrame([(i, f"prompt {i}" + (" boom" if i == 3 else "")) for i in range(12)], "k int, prompt string")
-    saved = save_outputs(spark, generate(prompts, factory=picky_model, batch_size=4, partitions=2), "test_generation")
-    rows = {r.k: r for r in saved.collect()}
+    answers = saved(generate(prompts, picky_model, batch_size=4, partitions=2), "test_generation")
+    rows = {r.k: r for r in answers.collect()}
     assert len(rows) == 12
     assert rows[3].completion is None and "model refused" in rows[3].error
     assert rows[2].completion == "- answer to prompt 2" and rows[2].score == 0.5 and rows[2].error is None
@@ -54,8 +55,11 @@ def test_generator_fails_per_prompt_and_saves(spark):
 def test_category_creatives_blocks(spark, small_dir):
     from growthlens.plans.generation import category_creatives
 
-    rows = category_creatives(spark, small_dir).orderBy("rank").collect()
+    rows = category_creatives(spark, small_dir, picky_model).orderBy("rank").collect()
     assert [r.rank for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 3
+    stored = category_creatives(spark, small_dir).orderBy("rank").collect()
+    assert [r.seo_category for r in stored] == [r.seo_category for r in rows]
+    assert all((r.raw_output is None) == (r.block is None) == (r.error is not None) for r in stored)
     for r in rows:
         assert r.block.startswith(f"=== Category: {r.seo_category} ===\n") and r.block.endswith("\n\n")
 
