@@ -1,13 +1,13 @@
 """Play Store export lines: light and strict cleaning, value parsing and copy detection.
 
-Every step is either a projection (no shuffle) or one aggregation keyed on the listing
-columns, which Spark pre-aggregates on each map task; a line copied thousands of times
+Every step is either a projection (no shuffle) or one aggregation keyed on a digest of the
+listing, which Spark pre-aggregates on each map task; a line copied thousands of times
 collapses to one partial row per task before it is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.functions.numeric import (
@@ -61,16 +61,28 @@ def light_clean(listings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def first_of_copies(listings: DataFrame) -> DataFrame:
-    """One line per group of exact copies: the listing columns and the lowest row_id."""
-    return listings.groupBy(*LISTING_COLUMNS).agg(
-        F.min("row_id").alias("row_id"), F.count(F.lit(1)).alias("copies")
+def _content_digest() -> Column:
+    """A digest of all listing columns; lengths and a sign for null keep different lines apart."""
+    part = lambda c: F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-"))
+    return F.unhex(F.sha2(F.concat(*[part(c) for c in LISTING_COLUMNS]), 256))
+
+
+def copy_groups(listings: DataFrame) -> DataFrame:
+    """(row_id, copies, keyless) per group of exact copies: the lowest row_id, how many lines, no app or category.
+
+    Lines are grouped by a digest, so none of their texts is shuffled.
+    """
+    keyless = F.col("app").isNull() | F.col("category").isNull()
+    lines = listings.select("row_id", _content_digest().alias("digest"), keyless.alias("keyless"))
+    groups = lines.groupBy("digest").agg(
+        F.min("row_id").alias("row_id"), F.count("*").alias("copies"), F.bool_or("keyless").alias("keyless")
     )
+    return groups.drop("digest")
 
 
 def strict_clean(listings: DataFrame) -> DataFrame:
     """Remove copies and keyless lines, type every measure and recompute free or paid."""
-    kept = first_of_copies(listings).where(F.col("app").isNotNull() & F.col("category").isNotNull())
+    kept = listings.join(copy_groups(listings).where(~F.col("keyless")).select("row_id"), "row_id", "left_semi")
     price = parse_price("price")
     return kept.select(
         "row_id",
@@ -87,10 +99,9 @@ def strict_clean(listings: DataFrame) -> DataFrame:
 
 def strict_clean_counts(listings: DataFrame) -> DataFrame:
     """How many lines strict cleaning removes: exact copies and lines without app or category."""
-    groups = first_of_copies(listings)
-    return groups.agg(
+    return copy_groups(listings).agg(
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("bigint").alias("removed_copies"),
-        F.count(F.when(F.col("app").isNull() | F.col("category").isNull(), True)).cast("bigint").alias("keyless_lines"),
+        F.count_if("keyless").cast("bigint").alias("keyless_lines"),
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("input_lines"),
     )
 
@@ -112,8 +123,7 @@ def value_parsing(listings: DataFrame) -> DataFrame:
 
 def duplicate_groups(listings: DataFrame) -> DataFrame:
     """Groups of lines that are exact copies: first row_id, app and number of copies."""
-    return (
-        first_of_copies(listings)
-        .where(F.col("copies") > 1)
-        .select(F.col("row_id").alias("first_row_id"), "app", F.col("copies").cast("bigint"))
+    copied = copy_groups(listings).where(F.col("copies") > 1)
+    return listings.select("row_id", "app").join(copied, "row_id").select(
+        F.col("row_id").alias("first_row_id"), "app", "copies"
     )
