@@ -1,4 +1,4 @@
-"""Join and ranking helpers that stay distributed whatever the data size."""
+"""Ranking and saving helpers that stay distributed whatever the data size."""
 
 from __future__ import annotations
 
@@ -9,41 +9,11 @@ from pyspark.sql import functions as F
 
 from growthlens.session import new_work_dir, shared_root
 
-# Rows a join side may hold and still be broadcast. Sides passed here are narrow
-# projections (a few ids and small ints), so this keeps a broadcast well under 100 MB.
-BROADCAST_MAX_ROWS = 1_000_000
-
 # monotonically_increasing_id() puts the partition id above bit 33 and the row's
 # position inside its partition below it.
 _ROW_BITS = 33
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when `df` has at most `max_rows` rows; reads no more than max_rows + 1 of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-    bound: DataFrame | None = None,
-) -> DataFrame:
-    """Join `big` to a side expected to be small.
-
-    The small side is broadcast (no shuffle of `big`) only after its row count is proven
-    to be within `max_rows`; otherwise the join is left to a shuffled sort-merge join,
-    with adaptive execution handling skew. `bound`, when given, is a cheaper frame that
-    by construction has at least as many rows as `small` (for example the raw table it
-    was aggregated from); counting it proves the same limit without computing `small`.
-    """
-    if fits_broadcast(small if bound is None else bound, max_rows):
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def ranked(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", kind: str = "int") -> DataFrame:
     """Number all rows 1..n in a total order, without gathering them into one task.
 

@@ -3,8 +3,8 @@
 Workbook metadata (`workbook_sheets`, one row per sheet) is small next to the data rows
 (`sheet_rows`). Everything about headers is therefore resolved once per file on the small
 side, as column positions, and the large side is read with a single projection that
-looks cells up by position. The only shuffle-free way to attach those positions to the
-rows is a broadcast, which `join_small` grants only after checking the size.
+looks cells up by position. Spark sends the positions to all tasks while they are small, and
+joins by shuffle beyond that.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from growthlens.functions.numeric import num_sql, sql_string, strip_ws_sql
-from growthlens.operators.shared import join_small
 
 
 @dataclass(frozen=True)
@@ -79,9 +78,8 @@ def current_exports(sheets: DataFrame) -> DataFrame:
 
     The current export has the greatest exported_at, then the greatest file_id, whatever
     order the uploads arrived in. `exports` counts the files with the name and `late`
-    flags names where an older export was uploaded after the current one. All steps are
-    partial aggregations or a checked broadcast, so a name exported very often does not
-    gather its files in one task.
+    flags names where an older export was uploaded after the current one. Names are resolved by
+    partial aggregation, so one exported very often does not gather its files in one task.
     """
     files = sheets.groupBy("file_name", "file_id").agg(
         F.max("exported_at").alias("exported_at"), F.max("uploaded_at").alias("uploaded_at")
@@ -100,7 +98,7 @@ def current_exports(sheets: DataFrame) -> DataFrame:
         "file_name", F.col("exported_at").alias("_cur_exported"), F.col("uploaded_at").alias("_cur_uploaded")
     )
     late_names = (
-        join_small(files, current_times, "file_name", bound=sheets)
+        files.join(current_times, "file_name")
         .where((F.col("exported_at") < F.col("_cur_exported")) & (F.col("uploaded_at") > F.col("_cur_uploaded")))
         .groupBy("file_name")
         .agg(F.lit(True).alias("late"))
@@ -206,22 +204,19 @@ def conformed_value_sql(field: CampaignField) -> str:
 
 
 def conform_rows(
-    rows: DataFrame, layout: DataFrame, raw_cells: tuple[str, ...] = (), layout_bound: DataFrame | None = None
+    rows: DataFrame, layout: DataFrame, raw_cells: tuple[str, ...] = (), keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Typed campaign rows from raw sheet rows and a per-file header layout.
+    """Typed campaign rows from raw sheet rows and the header layout of their sheets.
 
-    `layout` carries file_id, sheet_name and the pos_<field> columns; files whose headers
-    collide must already be removed. One output row per data row, blank rows included.
-    Fields named in `raw_cells` are also returned untyped, as `<field>_cell`.
-    `layout_bound` is a frame with at least as many rows as `layout` (its sheet table).
+    `layout` carries file_id, sheet_name and the pos_<field> columns. One output row per data row, blank
+    rows included. Fields named in `raw_cells` are also returned untyped, as `<field>_cell`; columns of
+    `rows` named in `keep` are carried along.
     """
     slim = layout.select("file_id", "sheet_name", *[f"pos_{f.name}" for f in CAMPAIGN_FIELDS])
-    joined = join_small(
-        rows.select("file_id", "sheet_name", "row_no", "cells"), slim, ["file_id", "sheet_name"], bound=layout_bound
-    )
+    joined = rows.join(slim, ["file_id", "sheet_name"])
     values = {f.name: F.expr(conformed_value_sql(f)).alias(f.name) for f in CAMPAIGN_FIELDS}
     raw = [F.expr(_cell_sql(FIELDS_BY_NAME[n])).alias(f"{n}_cell") for n in raw_cells]
-    return joined.select(*[values[c] if c in values else F.col(c) for c in CONFORMED_COLUMNS], *raw)
+    return joined.select(*[values[c] if c in values else F.col(c) for c in CONFORMED_COLUMNS], *raw, *keep)
 
 
 def conform_campaigns(sheets: DataFrame, rows: DataFrame, raw_cells: tuple[str, ...] = ()) -> DataFrame:
@@ -230,7 +225,7 @@ def conform_campaigns(sheets: DataFrame, rows: DataFrame, raw_cells: tuple[str,
     Workbooks with colliding headers are left out; `header_check` reports them.
     """
     layout = current_data_sheets(sheets).where(~F.col("collision"))
-    return conform_rows(rows, layout, raw_cells, layout_bound=sheets)
+    return conform_rows(rows, layout, raw_cells)
 
 
 def workbook_cells(sheets: DataFrame, rows: DataFrame) -> DataFrame:
@@ -240,9 +235,7 @@ def workbook_cells(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     positions, cells past the header are dropped, blank rows give one NULL per header.
     """
     data = data_sheets(sheets).select("file_id", "sheet_name", "headers")
-    joined = join_small(
-        rows.select("file_id", "sheet_name", "row_no", "cells"), data, ["file_id", "sheet_name"], bound=sheets
-    )
+    joined = rows.join(data, ["file_id", "sheet_name"])
     labelled = F.transform(
         F.col("headers"), lambda h, i: F.struct(i.alias("col_pos"), h.alias("header"), F.get(F.col("cells"), i).alias("value"))
     )

@@ -35,13 +35,13 @@ def appstore_stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored campaign rows maintained by the upload stream, upserted by workbook name."""
+    """Scored campaign rows maintained by the upload stream; a newer export replaces the older one."""
     work = new_work_dir(spark, "campaign_stream")
     start_campaign_metrics(
         spark,
         table_glob(data_dir, "workbook_sheets"),
         table_glob(data_dir, "sheet_rows"),
         f"{work}/out",
-        f"{work}/work",
+        f"{work}/checkpoint",
     ).awaitTermination()
     return read_campaign_metrics(spark, f"{work}/out")

@@ -1,19 +1,17 @@
-"""Incremental campaign metrics as workbook uploads arrive, as an upsert by workbook name.
-
-Both feeds (`workbook_sheets` and `sheet_rows`) are read as one stream. Every micro-batch
-
-1. stages its raw sheets and rows under `work`, in folders named by the batch id
-   (overwritten on replay, so a retried batch stages the same data again);
-2. finds the workbook-name buckets it touches: names of new sheets, and names of files
-   whose rows arrived (rows may arrive before or after their sheet);
-3. recomputes the conformed, scored campaign rows of those buckets from everything staged
-   so far and overwrites just those bucket partitions of the output table.
-
-Step 3 is a pure function of the staged data, so replays and restarts converge to the same
-table, and an older export that arrives late never displaces the current one because the
-current export is chosen from all staged exports of the name. Each touched bucket also
-gets one marker row (file_id NULL) so that a bucket left without data is still rewritten;
-readers drop it.
+"""Incremental campaign metrics as workbook uploads arrive.
+
+Both feeds (`workbook_sheets` and `sheet_rows`) are read as one stream. A row is conformed and scored once,
+in the batch in which both the row and its sheet are there, and appended to the result:
+
+- rows that arrive find their sheets among all sheets so far, a small table;
+- rows that came before their sheet wait, and only those are read again when new sheets arrive.
+
+Which export of a workbook is current, and which of its sheets has the data, can change with every upload.
+That is therefore decided when the table is read, from the sheets alone. Rows of superseded exports
+are then left out, and history is never rewritten.
+
+Each batch writes to folders of its own and reads only those of earlier batches, so a batch that is
+repeated after a stop replaces what it wrote before.
 """
 
 from __future__ import annotations
@@ -23,17 +21,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from growthlens.operators.campaigns import add_campaign_metrics
-from growthlens.operators.workbooks import conform_campaigns
+from growthlens.operators.workbooks import conform_rows, current_data_sheets, header_layout
 from growthlens.sources.tables import SCHEMAS, stream_table
 
-DEFAULT_BUCKETS = 64
+_SHEET = ["file_id", "sheet_name"]
 
-_SHEET_COLS = ("file_id", "file_name", "sheet_name", "sheet_index", "headers", "exported_at", "uploaded_at")
-_ROW_COLS = ("file_id", "sheet_name", "row_no", "cells")
 
+def _columns(table: str) -> list[str]:
+    return [column.split()[0] for column in SCHEMAS[table].split(", ")]
 
-def _bucket(col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+
+def _earlier(spark: SparkSession, folder: str, table: str, batch_id: int) -> DataFrame:
+    """What batches before this one wrote of a table."""
+    if batch_id == 0:
+        return spark.createDataFrame([], SCHEMAS[table])
+    stored = spark.read.schema(f"{SCHEMAS[table]}, batch_id long").parquet(folder)
+    return stored.where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def start_campaign_metrics(
@@ -41,74 +44,46 @@ def start_campaign_metrics(
     sheets_source: str,
     rows_source: str,
     output: str,
-    work: str,
-    buckets: int = DEFAULT_BUCKETS,
+    checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Maintain the scored campaign table at `output` from two streams of landed files.
-
-    `work` holds the staged inputs and the stream checkpoint; keep it for the job's life.
-    """
-    sheets = stream_table(spark, sheets_source, "workbook_sheets", max_files_per_trigger).withColumn(
-        "_kind", F.lit("sheet")
-    )
-    rows = stream_table(spark, rows_source, "sheet_rows", max_files_per_trigger).withColumn("_kind", F.lit("row"))
+    """Maintain the scored campaign rows below `output` from two streams of landed files."""
+    sheets = stream_table(spark, sheets_source, "workbook_sheets", max_files_per_trigger).withColumn("kind", F.lit("sheet"))
+    rows = stream_table(spark, rows_source, "sheet_rows", max_files_per_trigger).withColumn("kind", F.lit("row"))
     both = sheets.unionByName(rows, allowMissingColumns=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+
+        def write(df: DataFrame, name: str) -> None:
+            df.write.mode("overwrite").parquet(f"{output}/{name}/batch_id={batch_id}")
+
         batch.persist()
         try:
-            new_sheets = batch.where(F.col("_kind") == "sheet").select(*_SHEET_COLS)
-            new_rows = batch.where(F.col("_kind") == "row").select(*_ROW_COLS)
-            # Staged data is laid out by bucket, so later batches read only the buckets they touch.
-            new_sheets.withColumn("name_bucket", _bucket("file_name", buckets)).write.mode("overwrite").partitionBy(
-                "name_bucket"
-            ).parquet(f"{work}/sheets/batch_id={batch_id}")
-            new_rows.withColumn("file_bucket", _bucket("file_id", buckets)).write.mode("overwrite").partitionBy(
-                "file_bucket"
-            ).parquet(f"{work}/rows/batch_id={batch_id}")
-            staged_sheets = session.read.schema(SCHEMAS["workbook_sheets"] + ", batch_id int, name_bucket int").parquet(
-                f"{work}/sheets"
-            )
-            staged_rows = session.read.schema(SCHEMAS["sheet_rows"] + ", batch_id int, file_bucket int").parquet(
-                f"{work}/rows"
-            )
-            touched = (
-                new_sheets.select(_bucket("file_name", buckets).alias("name_bucket"))
-                .union(
-                    staged_sheets.join(new_rows.select("file_id").distinct(), "file_id", "left_semi").select(
-                        "name_bucket"
-                    )
-                )
-                .distinct()
-            )
-            # At most `buckets` rows: a proven bound for the broadcasts below.
-            sheets_now = staged_sheets.join(F.broadcast(touched), "name_bucket", "left_semi")
-            file_buckets = sheets_now.select(_bucket("file_id", buckets).alias("file_bucket")).distinct()
-            rows_now = staged_rows.join(F.broadcast(file_buckets), "file_bucket", "left_semi")
-            scored = add_campaign_metrics(conform_campaigns(sheets_now.select(*_SHEET_COLS), rows_now))
-            names = sheets_now.select("file_id", "name_bucket").distinct()
-            result = scored.join(names, "file_id")
-            markers = touched.select(
-                *[F.lit(None).cast(f.dataType).alias(f.name) for f in scored.schema.fields], "name_bucket"
-            )
-            (
-                result.unionByName(markers)
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("name_bucket")
-                .parquet(output)
-            )
+            known = _earlier(session, f"{output}/sheets", "workbook_sheets", batch_id)
+            arrived = batch.where("kind = 'sheet'").select(*_columns("workbook_sheets"))
+            new_sheets = arrived.dropDuplicates(_SHEET).join(known, _SHEET, "left_anti")
+            write(new_sheets, "sheets")
+            new_sheets = session.read.schema(SCHEMAS["workbook_sheets"]).parquet(f"{output}/sheets/batch_id={batch_id}")
+            every = known.unionByName(new_sheets)
+            new_rows = batch.where("kind = 'row'").select(*_columns("sheet_rows"))
+            write(new_rows.join(every, _SHEET, "left_anti"), "waiting")
+            waiting = _earlier(session, f"{output}/waiting", "sheet_rows", batch_id)
+            ready = [conform_rows(new_rows, header_layout(every), keep=("sheet_name",))]
+            ready.append(conform_rows(waiting, header_layout(new_sheets), keep=("sheet_name",)))
+            write(add_campaign_metrics(ready[0].unionByName(ready[1])), "rows")
         finally:
             batch.unpersist()
 
-    writer = both.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(apply)
+    writer = both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_campaign_metrics(spark: SparkSession, output: str) -> DataFrame:
-    """The current scored campaign rows (bucket markers removed)."""
-    return spark.read.parquet(output).where(F.col("file_id").isNotNull()).drop("name_bucket")
+    """The scored rows of all current exports, as of the last finished batch."""
+    sheets = spark.read.schema(SCHEMAS["workbook_sheets"]).parquet(f"{output}/sheets")
+    current = current_data_sheets(sheets).where(~F.col("collision"))
+    rows = spark.read.parquet(f"{output}/rows").drop("batch_id")
+    return rows.join(current, _SHEET, "left_semi").drop("sheet_name")

@@ -65,9 +65,23 @@ def test_campaign_stream_upserts_by_workbook(spark, small_dir):
         # Half of this wave's rows land now, the rest one wave later (rows after their sheet).
         n = wave_rows.num_rows // 2
         _land(f"{root}/rows", wave_rows.slice(0, n), 2 * wave)
-        start_campaign_metrics(spark, f"{root}/sheets", f"{root}/rows", out, work, buckets=4).awaitTermination()
+        start_campaign_metrics(spark, f"{root}/sheets", f"{root}/rows", out, work).awaitTermination()
         _land(f"{root}/rows", wave_rows.slice(n), 2 * wave + 1)
     start_campaign_metrics(
-        spark, f"{root}/sheets", f"{root}/rows", out, work, buckets=4, max_files_per_trigger=1
+        spark, f"{root}/sheets", f"{root}/rows", out, work, max_files_per_trigger=1
     ).awaitTermination()
     _same(read_campaign_metrics(spark, out), campaigns.campaign_metrics(spark, small_dir))
+
+
+def test_campaign_batches_score_each_row_once(spark, small_dir):
+    """A batch that runs again after a stop replaces its own rows, and others stay as they are."""
+    root = tempfile.mkdtemp(prefix="campaign-once-")
+    for name in ("workbook_sheets", "sheet_rows"):
+        _land(f"{root}/{name}", pq.read_table(f"{small_dir}/{name}.parquet"), 0)
+    places = (f"{root}/workbook_sheets", f"{root}/sheet_rows", f"{root}/out")
+    start_campaign_metrics(spark, *places, f"{root}/first").awaitTermination()
+    # Without its checkpoint the stream starts over, as after a stop before the first commit.
+    start_campaign_metrics(spark, *places, f"{root}/second").awaitTermination()
+    rows = spark.read.parquet(f"{root}/out/rows")
+    assert rows.count() == pq.read_table(f"{small_dir}/sheet_rows.parquet").num_rows
+    _same(read_campaign_metrics(spark, f"{root}/out"), campaigns.campaign_metrics(spark, small_dir))
