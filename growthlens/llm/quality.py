@@ -37,6 +37,7 @@ def _statistics(data: np.ndarray, begins: np.ndarray, words) -> np.ndarray:
     length = totals(words.ends - words.starts, words.first) / n
     again = np.zeros(len(words.hashes))
     again[1:] = words.hashes[1:] == words.hashes[:-1]
+    again[words.first[:-1][words.counts > 0]] = 0  # the word before belongs to another document
     shares = [totals(kind, begins) / size for kind in (upper, digit, mark & usual, mark & ~usual, data == 10)]
     return np.stack([*shares, length / 10, totals(again, words.first) / n, np.log1p(n) / 5], axis=1)
 
