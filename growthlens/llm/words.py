@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 17
+LONG_SPAN = 64
 
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C15)
@@ -104,12 +106,20 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, np.n
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
-    """A 64-bit hash of each byte span, equal wherever its bytes are equal."""
+    """A 64-bit hash of each byte span, equal wherever its bytes are equal.
+
+    Sums of powers modulo 2^64 are equal for some long spans that alternate by a rule, whatever the base.
+    Spans of LONG_SPAN bytes or more are therefore hashed one by one.
+    """
     n = len(data)
     up, down = _Powers.of(n + 1)
     total = np.zeros(n + 1, _U)
     np.cumsum((_FOLDED if fold_case else _EXACT)[data] * up[:n], out=total[1:])
-    return mix((total[ends] - total[starts]) * down[starts])
+    out = mix((total[ends] - total[starts]) * down[starts])
+    for i in np.flatnonzero(ends - starts >= LONG_SPAN):
+        span = data[starts[i] : ends[i]].tobytes()
+        out[i] = int.from_bytes(blake2b(span.lower() if fold_case else span, digest_size=8).digest())
+    return out
 
 
 def split(data: np.ndarray, begins: np.ndarray, fold_case: bool = True) -> Words:
