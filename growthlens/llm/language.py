@@ -21,7 +21,7 @@ WIDTH = 512
 PER_LANGUAGE = 1000  # sample texts of each language
 MOST = 20_000  # sample texts in all
 UNKNOWN = "und"
-_CHUNK = 1 << 13
+_CELLS = 1 << 23  # entries of a table of documents by trigrams
 _LETTERS: list[np.ndarray] = []
 
 
@@ -69,11 +69,16 @@ def profiles(data: np.ndarray, begins: np.ndarray) -> np.ndarray:
     keys = (place[:-2] * size + place[1:-1]) * size + place[2:]
     inside = (owner[:-2] == owner[2:]) & (code[1:-1] > 0)
     distinct, back = np.unique(keys[inside], return_inverse=True)
-    counts = np.bincount(owner[:-2][inside] * len(distinct) + back, minlength=n * len(distinct)).reshape(n, -1).astype(np.float32)
-    for a in range(0, len(distinct), _CHUNK):
-        k = distinct[a : a + _CHUNK]
+    # Counts are laid out for some trigrams at a time, so many short texts need no large table.
+    by_trigram = np.argsort(back, kind="stable")
+    owner, back = owner[:-2][inside][by_trigram], back[by_trigram]
+    width = max(1, _CELLS // n)
+    for a in range(0, len(distinct), width):
+        k = distinct[a : a + width]
         bound = third[k // (size * size)] * second[k // size % size] * first[k % size]
-        out += counts[:, a : a + _CHUNK] @ bound.astype(np.float32)
+        own = slice(*np.searchsorted(back, [a, a + len(k)]))
+        counts = np.bincount(owner[own] * len(k) + back[own] - a, minlength=n * len(k)).reshape(n, -1)
+        out += counts.astype(np.float32) @ bound.astype(np.float32)
     return out
 
 
