@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from growthlens.llm.words import Words, mix, words_of
 
-# 1 keeps a word, 0 ignores it. Any two substitutions in thirteen words leave a window that one
-# of the masks finds.
-MASKS = ("10101111", "1100011011", "1101100101", "1010101011")
+# 1 keeps a word, 0 ignores it. Thirteen equal words with up to a fifth of changed ones among them
+# leave a window that one of the masks finds, wherever the changes are.
+MASKS = ("10101111", "1100011011", "1101100101", "1010101011", "111111")
 SPAN = max(map(len, MASKS))
 LEAST_WORDS = 13  # matched words that make a leak; items with fewer words must match whole
 SHORTEST = 5  # items with fewer words say nothing and are passed over
