@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.llm.components import components
-from growthlens.llm.tables import KeyFilter, arrow_rows, save
+from growthlens.llm.tables import KeyFilter, arrow_rows, discard, save
 from growthlens.llm.words import mix, ngram_sets
 
 # The frequent n-grams that are put last. Their number bounds what every task holds; it has no
@@ -51,12 +51,16 @@ def _class(grams: np.ndarray) -> int:
 
 
 def _signature(grams: np.ndarray) -> np.ndarray:
-    """For each of SIGNATURE_BITS slots, whether an odd number of n-grams falls into it.
+    """For each of a number of slots, whether an odd number of n-grams falls into it.
 
     Every n-gram that only one of two sets has changes one bit, so the sets differ in at least as
-    many n-grams as their signatures do in bits.
+    many n-grams as their signatures do in bits. Large sets have SIGNATURE_BITS slots twice, four times
+    and so on; their halves, combined by XOR, are the signature with half the slots.
     """
-    odd = np.bincount((grams >> np.uint64(8)).astype(np.int64) % SIGNATURE_BITS, minlength=SIGNATURE_BITS) & 1
+    slots = SIGNATURE_BITS
+    while slots < 2 * len(grams):
+        slots *= 2
+    odd = np.bincount((grams >> np.uint64(8)).astype(np.int64) % slots, minlength=slots) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -177,13 +181,19 @@ def _compare(texts: DataFrame, signatures: DataFrame, candidates: DataFrame, siz
     pairs = candidates.where(fits).select("a", "b", "n_a", "n_b").distinct()
     for side in "ab":
         pairs = pairs.join(signatures.select(F.col("doc_id").alias(side), F.col("signature").alias(f"signature_{side}")), side)
-    bits = F.zip_with("signature_a", "signature_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    # Sizes that fit each other are at most one doubling of the slots apart.
+    width = F.least(F.size("signature_a"), F.size("signature_b"))
+    halved = lambda s: F.when(F.size(s) > width, F.zip_with(F.slice(s, 1, width), F.slice(s, width + 1, width), lambda x, y: x.bitwiseXOR(y)))
+    even = [F.coalesce(halved(f"signature_{side}"), f"signature_{side}") for side in "ab"]
+    bits = F.zip_with(*even, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
     pairs = pairs.where(differ * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
     pairs = save(pairs.select("a", "b", "n_a", "n_b"), "ngram_pairs")
     wanted = KeyFilter(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id")
     parts = save(texts.mapInArrow(_parts(size, wanted), _PARTS), "ngram_parts")
-    return save(_linked(pairs, parts, percent), "ngram_links")
+    links = save(_linked(pairs, parts, percent), "ngram_links")
+    discard(parts)
+    return links
 
 
 def _undecided(spokes: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -210,7 +220,9 @@ def _near(percent: int):
 
     def run(rows: pa.Table) -> pa.Table:
         nodes, size, group = (rows[c].to_numpy() for c in ("node", "n", "group"))
-        bits = np.unpackbits(np.asarray(rows["signature"].combine_chunks().flatten()).view(np.uint8).reshape(len(nodes), -1), axis=1)
+        words = SIGNATURE_BITS // 64
+        short = [np.bitwise_xor.reduce(s.values.to_numpy().reshape(-1, words)) for s in rows["signature"]]
+        bits = np.unpackbits(np.array(short).view(np.uint8).reshape(len(nodes), -1), axis=1)
         signs = bits.astype(np.float32) * 2 - 1
         found = []
         for low in range(0, len(nodes), BLOCK):

@@ -28,7 +28,16 @@ def save(df: DataFrame, name: str) -> DataFrame:
         df.write.option("compression", "zstd").parquet(path)
     finally:
         spark.conf.set(_CLEAN_SHUFFLES, before)
-    return spark.read.schema(df.schema).parquet(path)
+    saved = spark.read.schema(df.schema).parquet(path)
+    saved.saved_at = path
+    return saved
+
+
+def discard(saved: DataFrame) -> None:
+    """Delete the files of a table that `save` wrote, after the last step that reads them has run."""
+    spark = saved.sparkSession
+    folder = spark._jvm.org.apache.hadoop.fs.Path(saved.saved_at)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def arrow_rows(schema: pa.Schema, **columns: Iterable) -> pa.RecordBatch:
