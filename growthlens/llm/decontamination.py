@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from growthlens.llm.tables import tidy
 from growthlens.llm.words import Words, mix, words_of
 
 # 1 keeps a word, 0 ignores it. Thirteen equal words with up to a fifth of changed ones among them
@@ -101,6 +102,7 @@ def longest_match(equal: np.ndarray) -> tuple[int, int, int] | None:
 
 
 def _search(index):
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in _LEAKS.split(", ")]
         kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.llm.components import components
-from growthlens.llm.tables import KeyFilter, arrow_rows, discard, save
+from growthlens.llm.tables import KeyFilter, arrow_rows, discard, save, tidy
 from growthlens.llm.words import mix, ngram_sets
 
 # The frequent n-grams that are put last. Their number bounds what every task holds; it has no
@@ -67,6 +67,7 @@ def _signature(grams: np.ndarray) -> np.ndarray:
 def _describe(size: int):
     """Per document the size, key and signature of its set; per batch the n-grams that many documents share."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = _arrow(_SETS)
         for batch in batches:
@@ -113,6 +114,7 @@ class _Order:
 def _fronts(size: int, percent: int, order, shared: KeyFilter | None):
     """(n-gram, set key) for the front of every set, only `shared` n-grams if given."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema, ranks = _arrow(_FRONT), order.value
         for batch in batches:
@@ -136,6 +138,7 @@ def _fronts(size: int, percent: int, order, shared: KeyFilter | None):
 def _parts(size: int, wanted: KeyFilter):
     """Sets of the wanted documents, cut at fixed places of the global order."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = _arrow(_PARTS)
         for batch in batches:
@@ -247,7 +250,8 @@ def similar_groups(documents: DataFrame, percent: int = 80, size: int = 5) -> Da
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    described = save(texts.mapInArrow(_describe(size), _SETS), "ngram_sets")
+    # Frequent n-grams are told by their number in a batch, so these are larger.
+    described = save(texts.mapInArrow(_describe(size), _SETS), "ngram_sets", batch_bytes=64 << 20)
     sets = described.where("doc_id IS NOT NULL").select("doc_id", "n", "class")
     signatures = described.where("n > 0").select("doc_id", "signature")
     often = described.where("gram IS NOT NULL").groupBy("gram").agg(F.sum("seen").alias("seen"))

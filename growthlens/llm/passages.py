@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.llm.decontamination import longest_match
-from growthlens.llm.tables import KeyFilter, arrow_rows, save
+from growthlens.llm.tables import KeyFilter, arrow_rows, save, tidy
 from growthlens.llm.words import mix, ngrams, run_hashes, words_of
 
 SEED_WORDS = 6
@@ -66,6 +66,7 @@ def chosen(keys: np.ndarray) -> np.ndarray:
 
 
 def _seeds(shared: KeyFilter | None):
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = np.asarray(batch["doc_id"])
@@ -163,6 +164,7 @@ def covering(at: np.ndarray, source: np.ndarray) -> Iterator[tuple[list[int], li
         yield [a for a, _ in matches], [a + by for a, _ in matches], [b - a for a, b in matches]
 
 
+@tidy
 def _chain(batches: Iterator[pa.RecordBatch], link=chains) -> Iterator[pa.RecordBatch]:
     """Chains of every two documents; their matches stand together, possibly over several batches."""
     rest = np.zeros((4, 0), np.int64)
@@ -205,6 +207,7 @@ def _common(keys: np.ndarray, first: np.ndarray, counts: np.ndarray, shared: Key
 def _words(wanted: KeyFilter, shared: KeyFilter):
     """The word hashes of the wanted documents, 32 bits each, and where they may repeat whole runs."""
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = np.asarray(batch["doc_id"])
@@ -217,6 +220,7 @@ def _words(wanted: KeyFilter, shared: KeyFilter):
     return run
 
 
+@tidy
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs that begin in `common` but not in `same`."""
     for batch in batches:
@@ -268,6 +272,7 @@ def aligned(own: np.ndarray, source: np.ndarray, at: np.ndarray, source_at: np.n
     return equal
 
 
+@tidy
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
@@ -350,6 +355,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     return spans.union(_compared(found, words)).drop("same")
 
 
+@tidy
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch["text"].to_pylist()

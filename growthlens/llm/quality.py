@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from growthlens.llm.pieces import totals
 from growthlens.llm.samples import labelled_sample
+from growthlens.llm.tables import tidy
 from growthlens.llm.words import distinct_sorted, slices, split
 
 BUCKETS = 1 << 15
@@ -104,6 +105,7 @@ def _metadata(batch: pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
 
 
 def _fit(columns: Sequence[str]):
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, labels, ids = [], [], []
         for batch in batches:
@@ -134,6 +136,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, metadata: Sequence[str]
 
 
 def _score(model, columns: Sequence[str]):
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = [model.value.score(*f) for f in features(batch["text"], _metadata(batch, columns))]

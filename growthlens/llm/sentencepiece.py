@@ -10,6 +10,8 @@ boundary, everything before it is final: its ids are given out and its backpoint
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import cached_property
+from weakref import proxy
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from growthlens.llm.pieces import SpanEncoder, cuts_before_spaces, flattened
+from growthlens.llm.tables import tidy
 from growthlens.llm.words import slices
 
 SPACE = "▁"
-_CODECS: dict[int, "PieceCodec"] = {}
 
 
 class PieceCodec:
@@ -42,7 +44,8 @@ class PieceCodec:
         self.raw = [b"" if special[i] else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
         for b in range(256):
             self.raw[self.bytes_from + b] = bytes([b])
-        self.spans = SpanEncoder(lambda texts: flattened([list(self.stream(self._chunks(t.replace(" ", SPACE)))) for t in texts]))
+        own = proxy(self)  # a codec that refers to itself would stay in memory after its last use
+        self.spans = SpanEncoder(lambda texts: flattened([list(own.stream(own._chunks(t.replace(" ", SPACE)))) for t in texts]))
         self._fits: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -142,16 +145,28 @@ class PieceCodec:
 
 
 def codec(model: bytes) -> PieceCodec:
-    """This worker's codec for a model file's content."""
-    key = hash(model)
-    if key not in _CODECS:
-        _CODECS[key] = PieceCodec(model)
-    return _CODECS[key]
+    """A codec for a model file's content."""
+    return PieceCodec(model)
+
+
+class _Model:
+    """A model file's content to broadcast, and a worker's codec for it.
+
+    A worker drops broadcast values that its next task doesn't use, and with them all that the codec remembers.
+    """
+
+    def __init__(self, content: bytes):
+        self.content = content
+
+    @cached_property
+    def codec(self) -> PieceCodec:
+        return codec(self.content)
 
 
 def _encode(model):
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(model.value)
+        own = model.value.codec
         for batch in batches:
             for row, data, begins in slices(batch["text"], 8 << 20):
                 part = batch.slice(row, len(begins) - 1)
@@ -176,7 +191,7 @@ def encode_pieces(documents: DataFrame, model: bytes) -> DataFrame:
     the text back (the mark U+2581 itself comes back as a space). A null or empty text has no
     ids. Repeated rows are encoded like any other; other columns are ignored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = documents.sparkSession.sparkContext.broadcast(_Model(model))
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _encode(shared), "doc_id long, token_ids array<int>, n_tokens long, decodes boolean"
     )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -12,22 +13,27 @@ from pyspark.sql import functions as F
 from growthlens.session import new_work_dir
 
 _CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def save(df: DataFrame, name: str) -> DataFrame:
+def save(df: DataFrame, name: str, batch_bytes: int = 8 << 20) -> DataFrame:
     """Write `df` once to the shared folder and read it back.
 
     Later steps start from files that every executor reaches, so a lost executor costs no
     recomputation of what came before. Shuffle files of the write are released at its end.
+    Python functions in `df` get their rows in batches of about `batch_bytes`, which both the
+    executor and its Python workers hold outside the Java heap.
     """
     spark = df.sparkSession
     path = new_work_dir(spark, name)
-    before = spark.conf.get(_CLEAN_SHUFFLES, "false")
+    before = {_CLEAN_SHUFFLES: spark.conf.get(_CLEAN_SHUFFLES, "false"), _BATCH_BYTES: spark.conf.get(_BATCH_BYTES, "64m")}
     spark.conf.set(_CLEAN_SHUFFLES, "true")
+    spark.conf.set(_BATCH_BYTES, str(batch_bytes))
     try:
         df.write.option("compression", "zstd").parquet(path)
     finally:
-        spark.conf.set(_CLEAN_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     saved = spark.read.schema(df.schema).parquet(path)
     saved.saved_at = path
     return saved
@@ -51,6 +57,20 @@ def arrow_rows(schema: pa.Schema, **columns: Iterable) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def tidy(run: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Gives memory that Arrow keeps for reuse back once `run`, a function for mapInArrow, has seen all batches.
+
+    Python workers live on between tasks, so what they keep adds to the needs of every later step.
+    """
+
+    @wraps(run)
+    def task(*args, **options) -> Iterator[pa.RecordBatch]:
+        yield from run(*args, **options)
+        pa.default_memory_pool().release_unused()
+
+    return task
+
+
 class KeyFilter:
     """Which 64-bit keys may be in a column: a bitmap of fixed size, so safe to send to all tasks.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import itertools
 import os
 import random
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from growthlens.llm import decontamination, huffman, jaccard_join, language, neighbours, passages, quality, sharding, token_counts, token_files
 from growthlens.llm.samples import labelled_sample
 from growthlens.llm.sentencepiece import PieceCodec, codec, encode_pieces
+from growthlens.llm.tables import save, tidy
 
 RNG = random.Random(4)
 WORDS = ["".join(RNG.choice("abcdefghijklmnop") for _ in range(RNG.randint(2, 7))) for _ in range(900)]
@@ -103,6 +105,40 @@ def test_pieces_of_a_long_text_without_spaces_become_final_on_the_way(monkeypatc
     assert max(held) < 20 * own.longest < len(text)
 
 
+def test_workers_forget_a_codec_that_their_next_task_does_not_use(spark, texts):
+    def codecs(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(type(o).__name__ == "PieceCodec" for o in gc.get_objects())]})
+
+    model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+    encode_pieces(table(spark, texts), model).collect()
+    assert {r["n"] for r in spark.range(0, 64, 1, 16).mapInArrow(codecs, "n long").collect()} == {0}
+
+
+def test_a_task_gives_unused_arrow_memory_back():
+    def anonymous() -> int:
+        lines = Path("/proc/self/smaps_rollup").read_text().splitlines()
+        return next(int(line.split()[1]) for line in lines if line.startswith("Pss_Anon")) >> 10
+
+    @tidy
+    def run(batches):
+        for batch in batches:
+            parts = [pa.concat_arrays([batch["text"], batch["text"]]) for _ in range(400)]
+            yield batch.slice(0, len(parts) // 400)
+
+    before = anonymous()
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * 1000] * 150})
+    assert sum(map(len, run(iter([batch] * 2)))) == 2
+    assert anonymous() - before < 40
+
+
+def test_saving_passes_long_texts_on_in_small_batches(spark):
+    long = spark.range(0, 40, 1, 1).select(F.repeat(F.lit("word "), 200_000).alias("text"))
+    sizes = save(long.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [len(b)]}) for b in batches), "n long"), "sizes")
+    n = [r["n"] for r in sizes.collect()]
+    assert sum(n) == 40 and max(n) <= 10
+
+
 def test_token_files_round_trip(spark, texts, tmp_path):
     from tokenizers import Tokenizer
 
